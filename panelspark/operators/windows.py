@@ -193,17 +193,21 @@ def previous_value_models(
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     recent = w.rowsBetween(-window_rows, -1)
     targets = list(targets)
-    stacked = []
+    forecasts = {}
     for t in targets:
-        stacked.append(
-            F.struct(
-                F.lit(t).alias("target"),
-                F.col(t).cast("double").alias("y"),
-                F.last(F.col(t), ignorenulls=True).over(before).cast("double").alias("p_previous"),
-                F.avg(F.col(t)).over(recent).cast("double").alias("p_mean7"),
-            )
+        forecasts[f"_prev_{t}"] = F.last(F.col(t), ignorenulls=True).over(before).cast("double")
+        forecasts[f"_mean_{t}"] = F.avg(F.col(t)).over(recent).cast("double")
+    base = df.select(entity, time, *targets).withColumns(forecasts)
+    stacked = [
+        F.struct(
+            F.lit(t).alias("target"),
+            F.col(t).cast("double").alias("y"),
+            F.col(f"_prev_{t}").alias("p_previous"),
+            F.col(f"_mean_{t}").alias("p_mean7"),
         )
-    wide = df.select(entity, time, F.explode(F.array(*stacked)).alias("_s")).select(entity, time, "_s.*")
+        for t in targets
+    ]
+    wide = base.select(entity, time, F.explode(F.array(*stacked)).alias("_s")).select(entity, time, "_s.*")
     long = wide.select(
         "target",
         entity,
