@@ -83,6 +83,8 @@ def _norm(v):
         pass
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
     return v
 
 
