@@ -148,3 +148,18 @@ def r2_rmse(scored: DataFrame, label: str, prediction: str = PREDICTION, group:
         F.col("_mse").alias("mse"),
         "mae",
     )
+
+
+def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
+    """Run independent fits as concurrent Spark jobs, like ``CrossValidator``'s
+    ``parallelism``: each task submits its own jobs from a driver thread, so
+    small fits (folds, targets, model kinds) share the cluster instead of
+    queueing one after another. Results keep the order of ``tasks``; the
+    first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -9,7 +9,14 @@ from panelspark.sources.readers import (
     text_columns,
 )
 from panelspark.sources.schemas import STUDY_SCHEMAS
-from panelspark.sources.writers import shared_root, source_tag, work_path, write_and_reload, write_table
+from panelspark.sources.writers import (
+    shared_root,
+    source_tag,
+    table_exists,
+    work_path,
+    write_and_reload,
+    write_table,
+)
 
 __all__ = [
     "STUDY_SCHEMAS",
@@ -20,6 +27,7 @@ __all__ = [
     "read_source",
     "shared_root",
     "source_tag",
+    "table_exists",
     "text_columns",
     "work_path",
     "write_and_reload",

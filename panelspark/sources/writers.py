@@ -80,3 +80,11 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str = "
     if fmt == "csv":
         return spark.read.option("header", True).schema(df.schema).csv(path)
     return spark.read.format(fmt).load(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completely written table (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return bool(marker.getFileSystem(conf).exists(marker))
