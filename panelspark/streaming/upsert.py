@@ -1,0 +1,78 @@
+"""Current self-reports merged from report uploads in arrival order.
+
+Each upload (a file of answer sheets, typically one day's submissions) is a
+micro-batch of a Structured Streaming query. The merge is a streaming
+aggregation keyed by participant-day that keeps the sheet with the latest
+submission time, the earliest submission time and the set of distinct
+submission times; because "latest wins" is associative, merging uploads one
+by one or together gives the same table. The state store holds the current
+table and the checkpoint records which uploads are applied, so a restart
+resumes at the first unapplied upload and replaying an applied one changes
+nothing. Each micro-batch republishes the complete table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelspark.sources import STUDY_SCHEMAS, source_tag, work_path
+from panelspark.study import KEY, SUBMITTED
+
+CURRENT_COLUMNS = ("lh", "estrogen", "pdg", "phase", "cycle_day", "fatigue")
+
+
+def merge_reports(reports: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
+    """Per participant-day: the latest sheet, first submission and revisions.
+
+    Ties on the latest submission time between different sheets keep one of
+    them (chosen by a hash of the sheet, so the choice is stable).
+    """
+    sheet = F.struct(*[F.col(c) for c in (*columns, SUBMITTED)])
+    order = F.struct(F.col(SUBMITTED), F.xxhash64(*[F.col(c) for c in columns]))
+    merged = reports.groupBy(*KEY).agg(
+        F.max_by(sheet, order).alias("_s"),
+        F.min(SUBMITTED).alias("first_submitted_at"),
+        F.collect_set(SUBMITTED).alias("_times"),
+    )
+    return merged.select(
+        *KEY,
+        *[F.col(f"_s.{c}").alias(c) for c in (*columns, SUBMITTED)],
+        "first_submitted_at",
+        F.size("_times").cast("int").alias("revisions"),
+    )
+
+
+def run_report_merge(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+) -> None:
+    """Apply every available report upload matching ``source`` (a folder or
+    glob pattern of Parquet files) to ``table``, one upload per batch."""
+    reader = spark.readStream.schema(STUDY_SCHEMAS["daily_reports"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    merged = merge_reports(reader.parquet(source))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    query = (
+        merged.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def upsert_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-reports table after applying all report uploads."""
+    source = f"{data_dir.rstrip('/')}/daily_reports*.parquet"
+    base = work_path(spark, "upsert_late_reports", source_tag(source))
+    run_report_merge(spark, source, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
