@@ -6,3 +6,17 @@ that must write tables (audits, manifests, scored panels, leaderboards) write
 them below the shared work folder (``sources.work_path``) and return the
 table read back.
 """
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements that state what the exactly-defined jobs return.
+
+    Keyed by job name; each reads the study tables as views of the same
+    names. Jobs whose result depends on a random draw or a model fit have
+    none.
+    """
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -24,8 +24,11 @@ from panelspark.study import DAY, ENTITY
 
 def daily_glucose_stats(readings: DataFrame, dedupe_window: str = "30 days") -> DataFrame:
     """Streaming (or batch) daily statistics of deduplicated readings."""
-    uploaded = readings.withColumn("_uploaded", F.col("synced_at").cast("timestamp"))
-    deduped = uploaded.withWatermark("_uploaded", dedupe_window).dropDuplicatesWithinWatermark().drop("_uploaded")
+    if readings.isStreaming:
+        uploaded = readings.withColumn("_uploaded", F.col("synced_at").cast("timestamp"))
+        deduped = uploaded.withWatermark("_uploaded", dedupe_window).dropDuplicatesWithinWatermark().drop("_uploaded")
+    else:
+        deduped = readings.dropDuplicates()
     late = hours_between("reading_time", "synced_at") > 24
     return deduped.groupBy(ENTITY, DAY).agg(
         F.count(F.lit(1)).alias("readings"),
