@@ -232,25 +232,17 @@ def completeness(df: DataFrame, columns: Sequence[str], name: str = "predictor")
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, non-null rows and whether it has at most one value.
 
-    One aggregate for every column; "at most one distinct non-null value" is
-    ``min = max`` (or no value at all), which needs no distinct count.
+    Values are unpivoted inside the scan and reduced by one grouped aggregate
+    (partial aggregation, no row shuffled); "at most one distinct non-null
+    value" is ``min = max`` (or no value), which needs no distinct count.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    entries = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(F.col(c)).alias(f"_p{i}"), F.min(F.col(c)).alias(f"_lo{i}"), F.max(F.col(c)).alias(f"_hi{i}")]
-        constant = F.coalesce(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.lit(True))
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_p{i}").cast("long").alias("present"),
-                constant.alias("constant"),
-            )
-        )
-    prof = df.agg(*aggs)
-    return prof.select(F.col("_rows").cast("long").alias("rows"), F.explode(F.array(*entries)).alias("_e")).select(
-        "_e.column_name", "rows", "_e.present", "_e.constant"
+    long = unpivot_struct(df, [], {c: F.col(c).cast("double") for c in columns}, "column_name", "_v")
+    prof = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_v").alias("present"),
+        F.coalesce(F.min("_v") == F.max("_v"), F.lit(True)).alias("constant"),
     )
+    return prof.select("column_name", F.col("rows").cast("long"), F.col("present").cast("long"), "constant")
 
 
 def distinct_values_per_entity(df: DataFrame, columns: Sequence[str], entity: str = ENTITY) -> DataFrame:

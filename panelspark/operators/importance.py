@@ -3,7 +3,7 @@
 Scores come either from fitted models (impurity importances) or from a
 deterministic stand-in: each feature's absolute correlation with each target.
 The correlation scores for every (target, feature) pair come out of one
-aggregate over the panel, without expanding its rows. Rankings work on the
+grouped aggregate over the panel. Rankings work on the
 small score tables.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,41 +19,44 @@ def correlation_scores(df: DataFrame, targets: Sequence[str], features: Sequence
     """Pearson correlation of each feature with each target over rows where
     both are present: ``(target, feature, n, r, score = |r|, score_sq = r²)``.
 
-    ``r`` is null below two rows or when a side is constant.
+    ``r`` is null below two rows or when a side is constant. Each panel row is
+    expanded into its (target, feature) pairs inside the scan and reduced by
+    one grouped aggregate with partial aggregation, so no row is shuffled and
+    the aggregate stays small whatever the number of pairs.
     """
-    aggs: list[Column] = []
-    entries = []
-    i = 0
-    for t in targets:
-        for f in features:
-            both = F.col(t).isNotNull() & F.col(f).isNotNull()
-            y = F.when(both, F.col(t).cast("double"))
-            x = F.when(both, F.col(f).cast("double"))
-            aggs += [
-                F.count(y).alias(f"n{i}"),
-                F.covar_pop(y, x).alias(f"c{i}"),
-                F.stddev_pop(y).alias(f"sy{i}"),
-                F.stddev_pop(x).alias(f"sx{i}"),
-                ((F.min(y) == F.max(y)) | (F.min(x) == F.max(x))).alias(f"k{i}"),
-            ]
-            r = F.when(
-                (F.col(f"n{i}") >= 2) & ~F.coalesce(F.col(f"k{i}"), F.lit(True)),
-                F.try_divide(F.col(f"c{i}"), F.col(f"sy{i}") * F.col(f"sx{i}")),
-            )
-            entries.append(
-                F.struct(F.lit(t).alias("target"), F.lit(f).alias("feature"), F.col(f"n{i}").alias("n"), r.alias("r"))
-            )
-            i += 1
-    prof = df.agg(*aggs)
-    long = prof.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-    return long.select(
+    pairs = [
+        F.struct(
+            F.lit(t).alias("target"),
+            F.lit(f).alias("feature"),
+            F.col(t).cast("double").alias("y"),
+            F.col(f).cast("double").alias("x"),
+        )
+        for t in targets
+        for f in features
+    ]
+    long = df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+    long = long.where(F.col("y").isNotNull() & F.col("x").isNotNull())
+    agg = long.groupBy("target", "feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("y", "x").alias("_c"),
+        F.stddev_pop("y").alias("_sy"),
+        F.stddev_pop("x").alias("_sx"),
+        ((F.min("y") == F.max("y")) | (F.min("x") == F.max("x"))).alias("_k"),
+    )
+    grid = df.sparkSession.createDataFrame(
+        [(t, f) for t in targets for f in features], "target string, feature string"
+    )
+    full = grid.join(agg, ["target", "feature"], "left")
+    r = F.when(
+        (F.col("n") >= 2) & ~F.coalesce(F.col("_k"), F.lit(True)),
+        F.try_divide(F.col("_c"), F.col("_sy") * F.col("_sx")),
+    )
+    return full.select(
         "target",
         "feature",
-        F.col("n").cast("long"),
-        "r",
-        F.abs("r").alias("score"),
-        (F.col("r") * F.col("r")).alias("score_sq"),
-    )
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        r.alias("r"),
+    ).select("target", "feature", "n", "r", F.abs("r").alias("score"), (F.col("r") * F.col("r")).alias("score_sq"))
 
 
 def scores_by_model(corr: DataFrame) -> DataFrame:

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from panelspark.study import DAY, ENTITY, KEY
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Exact repeated rows removed, with the rows hash-partitioned by ``keys``.
-
-    Partitioning by the key first means the duplicate removal and any later
-    aggregate or join on the same key reuse one exchange.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeated rows removed before a reduction to a coarser key.
+
+    Duplicate removal is a hash aggregate on all columns, so repeats collapse
+    inside each input partition before anything is shuffled: even a group of
+    copies holding a large share of the rows sends one row per partition. The
+    following reduction then shuffles only distinct rows, already partially
+    aggregated.
     """
-    return df.repartition(*[F.col(k) for k in keys]).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def join_daily(

@@ -1,8 +1,9 @@
 """Multi-target partial least squares from distributed cross-products.
 
-The data never leaves the executors: Spark computes the column means and
-population deviations, then the cross-product matrices ``A = X'X`` and
-``C = X'Y`` of the standardised data in one aggregate. Only these small
+The data never leaves the executors: MLlib computes the column means and
+deviations, then the correlation matrix of predictors and targets in one
+tree aggregate, which gives the cross-product matrices ``A = X'X`` and
+``C = X'Y`` of the standardised data. Only these small
 (predictors x predictors, predictors x targets) matrices reach the driver,
 where the kernel form of PLS (Lindgren, Geladi and Wold 1993; Dayal and
 MacGregor 1997) extracts the components: each weight vector is the leading
@@ -72,27 +73,28 @@ class PLSResult:
         return out
 
 
-def _moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] for i in range(len(cols))], dtype=float)
-    sd = np.array([row[f"s{i}"] or 0.0 for i in range(len(cols))], dtype=float)
-    scale = np.where(sd > 0, sd, 1.0)
-    return int(row["_n"]), mean, scale
-
+def _standardised_gram(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Row count, means, population scales and ``Z'Z`` of the standardised columns.
 
-def _cross_products(df: DataFrame, cols: Sequence[str], mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    z = [(F.col(c).cast("double") - F.lit(float(mean[i]))) / F.lit(float(scale[i])) for i, c in enumerate(cols)]
-    m = len(cols)
-    aggs = [F.sum(z[i] * z[j]).alias(f"x{i}_{j}") for i in range(m) for j in range(i, m)]
-    row = df.agg(*aggs).first()
-    out = np.zeros((m, m))
-    for i in range(m):
-        for j in range(i, m):
-            out[i, j] = out[j, i] = row[f"x{i}_{j}"] or 0.0
-    return out
+    Two MLlib passes over one assembled vector: ``Summarizer`` for count, mean
+    and variance, ``Correlation`` for the correlation matrix, which is
+    ``Z'Z / n`` for standardised data. A column without spread has scale 1, so
+    its standardised values are 0 and its row and column of ``Z'Z`` are 0.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(df.select(*cols)).select("_v")
+    stats = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")).first()["s"]
+    n = int(stats["count"])
+    mean = stats["mean"].toArray()
+    var_pop = stats["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0)
+    sd = np.sqrt(np.maximum(var_pop, 0.0))
+    spread = sd > 0
+    scale = np.where(spread, sd, 1.0)
+    corr = Correlation.corr(vec, "_v").first()[0].toArray()
+    corr = np.where(np.outer(spread, spread), np.nan_to_num(corr), 0.0)
+    return n, mean, scale, n * corr
 
 
 def fit_pls(df: DataFrame, features: Sequence[str], targets: Sequence[str], components: int = 3) -> PLSResult:
@@ -104,8 +106,7 @@ def fit_pls(df: DataFrame, features: Sequence[str], targets: Sequence[str], comp
     """
     features, targets = list(features), list(targets)
     cols = features + targets
-    n, mean, scale = _moments(df, cols)
-    s = _cross_products(df, cols, mean, scale)
+    n, mean, scale, s = _standardised_gram(df, cols)
     p = len(features)
     a_mat = s[:p, :p].copy()
     c_mat = s[:p, p:].copy()

@@ -53,6 +53,11 @@ def exact_medians(
         if n == 0:
             continue
         state[c] = ((n - 1) // 2, n // 2, lo, hi, 0)
+    small = {c: v for c, v in state.items() if base[c][0] <= collect_limit}
+    if small:
+        _collect_and_pick(spark, long, small, result)
+        for c in small:
+            state.pop(c)
     for _ in range(max_passes):
         if not state:
             break
@@ -97,23 +102,28 @@ def exact_medians(
         for c in finished:
             state.pop(c)
         if to_collect:
-            bounds = spark.createDataFrame(
-                [(c, float(lo), float(hi)) for c, (_, _, lo, hi, _) in to_collect.items()],
-                "_f string, _lo double, _hi double",
-            )
-            got = (
-                long.join(F.broadcast(bounds), "_f")
-                .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-                .groupBy("_f")
-                .agg(F.array_sort(F.collect_list("_v")).alias("vals"))
-                .collect()
-            )
-            for r in got:
-                c = r["_f"]
-                k1, k2, _, _, below = to_collect[c]
-                vals = r["vals"]
-                result[c] = (vals[k1 - below] + vals[k2 - below]) / 2.0
+            _collect_and_pick(spark, long, to_collect, result)
+            for c in to_collect:
                 state.pop(c)
     if state:
         raise RuntimeError(f"median search did not converge for {sorted(state)}")
     return result
+
+
+def _collect_and_pick(spark, long: DataFrame, ranges: dict, result: dict) -> None:
+    """Collect the values of each column's final range and pick its middle ranks."""
+    bounds = spark.createDataFrame(
+        [(c, float(lo), float(hi)) for c, (_, _, lo, hi, _) in ranges.items()],
+        "_f string, _lo double, _hi double",
+    )
+    got = (
+        long.join(F.broadcast(bounds), "_f")
+        .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        .groupBy("_f")
+        .agg(F.array_sort(F.collect_list("_v")).alias("vals"))
+        .collect()
+    )
+    for r in got:
+        k1, k2, _, _, below = ranges[r["_f"]]
+        vals = r["vals"]
+        result[r["_f"]] = (vals[k1 - below] + vals[k2 - below]) / 2.0

@@ -31,7 +31,8 @@ def _with_hash(df: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> D
 def _bucket_offsets(hashed: DataFrame, weight: Column) -> DataFrame:
     """Per bucket: its weight, the weight of all earlier buckets and the total.
 
-    The table has at most 65,536 rows whatever the input size.
+    The table has at most 65,536 rows (about 2 MB) whatever the input size,
+    which is what makes broadcasting it to every task safe.
     """
     per = hashed.groupBy("_b").agg(F.sum(weight).alias("_bn"))
     ordered = Window.orderBy("_b")
@@ -58,7 +59,7 @@ def hash_rank(
     hashed = _with_hash(df, keys, seed, purpose)
     offsets = _bucket_offsets(hashed, F.lit(1))
     within = Window.partitionBy("_b").orderBy("_h", *keys)
-    ranked = hashed.join(offsets, "_b").withColumn(
+    ranked = hashed.join(F.broadcast(offsets), "_b").withColumn(
         rank_col, F.col("_before") + F.row_number().over(within) - F.lit(1)
     )
     if total_col != "_total":
@@ -86,7 +87,7 @@ def take_lowest(
     w = F.col(weight) if weight else F.lit(1)
     hashed = _with_hash(df, keys, seed, purpose)
     offsets = _bucket_offsets(hashed, w).withColumn("_k", k_col.cast("long"))
-    j = hashed.join(offsets, "_b")
+    j = hashed.join(F.broadcast(offsets), "_b")
     full = j.where(F.col("_before") + F.col("_bn") <= F.col("_k"))
     cut = j.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_bn") > F.col("_k")))
     within = Window.partitionBy("_b").orderBy("_h", *keys).rowsBetween(Window.unboundedPreceding, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import parse_entity_ref, safe_ratio
 from panelspark.operators import daily
 from panelspark.operators.current import current_reports
-from panelspark.operators.joins import assemble, distinct_by_key
+from panelspark.operators.joins import assemble, distinct_rows
 from panelspark.plans.panel import encoded_reports
 from panelspark.sources import StudyTables
 from panelspark.study import ENTITY, KEY, SUBMITTED
@@ -35,7 +35,7 @@ def cohort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     sleep = daily.daily_sleep(t["sleep_episodes"]).select(
         *KEY, "main_minutes_asleep", F.col("main_efficiency").alias("efficiency"), "total_minutes_asleep"
     )
-    stress = distinct_by_key(t["stress_scores"]).select(*KEY, "stress_score", "sleep_points", "exertion_points")
+    stress = distinct_rows(t["stress_scores"]).select(*KEY, "stress_score", "sleep_points", "exertion_points")
     rhr = t["resting_heart_rate"].select(*KEY, F.col("value").alias("resting_hr"))
     act = t["active_minutes"].groupBy(*KEY).agg(
         *[F.avg(c).alias(c) for c in ("sedentary", "lightly", "moderately", "very")]

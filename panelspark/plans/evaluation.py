@@ -1,6 +1,6 @@
 """Evaluation jobs over naive hormone forecasts.
 
-The predictions come from two reference forecasters that need no fitting,
+The predictions come from two baseline forecasters that need no fitting,
 so these jobs check the evaluation tables themselves: ``previous`` predicts a
 participant's last earlier reading and ``mean7`` the mean of the readings on
 the seven report rows before. Every target and model is evaluated in the same

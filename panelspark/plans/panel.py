@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import body_mass_index, encode_flow, encode_symptom, safe_ratio
 from panelspark.operators import daily
 from panelspark.operators.current import current_reports, hormone_reports
-from panelspark.operators.joins import assemble, distinct_by_key, join_common_entities, join_episodes
+from panelspark.operators.joins import assemble, distinct_rows, join_common_entities, join_episodes
 from panelspark.operators.windows import personalized_features
 from panelspark.sources import StudyTables, source_tag, work_path, write_table
 from panelspark.study import DAY, ENTITY, HORMONES, KEY, SUBMITTED, SYMPTOMS
@@ -37,17 +37,17 @@ def reduced_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
     Exact repeated rows are removed first; episode sources are keyed by the
     day the episode starts.
     """
-    glucose = daily.daily_glucose(distinct_by_key(t["glucose_readings"]))
-    hrv = daily.daily_hrv(distinct_by_key(t["hrv_details"]))
-    steps = daily.daily_total(distinct_by_key(t["step_counts"]), "steps", "total_steps")
-    rhr = distinct_by_key(t["resting_heart_rate"]).groupBy(*KEY).agg(F.max("value").alias("resting_hr"))
+    glucose = daily.daily_glucose(distinct_rows(t["glucose_readings"]))
+    hrv = daily.daily_hrv(distinct_rows(t["hrv_details"]))
+    steps = daily.daily_total(distinct_rows(t["step_counts"]), "steps", "total_steps")
+    rhr = distinct_rows(t["resting_heart_rate"]).groupBy(*KEY).agg(F.max("value").alias("resting_hr"))
     stress = (
-        distinct_by_key(t["stress_scores"])
+        distinct_rows(t["stress_scores"])
         .groupBy(*KEY)
         .agg(*[F.max(c).alias(c) for c in ("stress_score", "sleep_points", "exertion_points")])
     )
     sleep = (
-        distinct_by_key(_by_day(t["sleep_episodes"], "sleep_start_day_in_study"))
+        distinct_rows(_by_day(t["sleep_episodes"], "sleep_start_day_in_study"))
         .groupBy(*KEY)
         .agg(
             F.sum("minutesasleep").cast("long").alias("sleep_minutes"),
@@ -55,7 +55,7 @@ def reduced_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
         )
     )
     temperature = (
-        distinct_by_key(_by_day(t["computed_temperature"], "sleep_start_day_in_study"))
+        distinct_rows(_by_day(t["computed_temperature"], "sleep_start_day_in_study"))
         .groupBy(*KEY)
         .agg(F.avg("nightly_temperature").alias("nightly_temperature"))
     )
@@ -195,7 +195,7 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _t(spark, data_dir)
     act = t["active_minutes"].select(*KEY, "lightly", "moderately", "very")
-    stress = distinct_by_key(t["stress_scores"]).select(*KEY, "stress_score")
+    stress = distinct_rows(t["stress_scores"]).select(*KEY, "stress_score")
     eff = daily.longest_episode(t["sleep_episodes"], ["efficiency"])
     out = act.join(stress, list(KEY), "left").join(eff, list(KEY), "left")
     return out.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import audits, daily
 from panelspark.operators import importance as imp
 from panelspark.operators.current import current_reports, hormone_reports
-from panelspark.operators.joins import assemble, distinct_by_key
+from panelspark.operators.joins import assemble, distinct_rows
 from panelspark.operators.pls import fit_pls, in_sample_r2, vip_tier
 from panelspark.operators.preprocess import scaling_stats
 from panelspark.operators.quantiles import exact_medians
@@ -35,7 +35,7 @@ def _rhr(t: StudyTables) -> DataFrame:
 
 
 def _stress(t: StudyTables, columns=STRESS_COLUMNS) -> DataFrame:
-    return distinct_by_key(t["stress_scores"]).select(*KEY, *columns)
+    return distinct_rows(t["stress_scores"]).select(*KEY, *columns)
 
 
 def _activity_means(t: StudyTables) -> DataFrame:
@@ -101,7 +101,7 @@ def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = current_reports(t["daily_reports"]).drop(SUBMITTED, "notes", "phase")
     spine = encoded_reports(reports)
     sleep = daily.daily_sleep(t["sleep_episodes"])
-    glucose = daily.glucose_variability(distinct_by_key(t["glucose_readings"]))
+    glucose = daily.glucose_variability(distinct_rows(t["glucose_readings"]))
     sources = [
         ("stress", _stress(t, ("stress_score", "sleep_points", "responsiveness_points", "exertion_points"))),
         ("rhr", _rhr(t)),

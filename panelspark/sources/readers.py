@@ -57,6 +57,7 @@ def read_csv(
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE" if lenient else "FAILFAST")
     reader = reader.option("nanValue", "NaN").option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
+    reader = reader.option("multiLine", True).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -64,7 +64,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        (
+            writer.option("header", True)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
+            .csv(path)
+        )
     else:
         writer.format(fmt).save(path)
     return path
@@ -88,3 +95,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
     return bool(marker.getFileSystem(conf).exists(marker))
+
+
+def csv_to_parquet(spark: SparkSession, csv_dir: str, parquet_dir: str, names, schemas=None) -> list[str]:
+    """Convert each ``<name>.csv`` of ``csv_dir`` that exists to Parquet.
+
+    CSVs are read leniently with their declared schema when one is given (a
+    malformed cell becomes null, the row is kept). Returns the converted names.
+    """
+    from panelspark.sources.readers import read_source
+
+    done = []
+    for name in names:
+        schema = (schemas or {}).get(name)
+        try:
+            df = read_source(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema=schema, fmt="csv")
+            df.schema  # resolves the file now, so a missing one is skipped
+        except FileNotFoundError:
+            continue
+        write_table(df, f"{parquet_dir.rstrip('/')}/{name}.parquet")
+        done.append(name)
+    return done
