@@ -28,6 +28,10 @@ FEATURES = "_features"
 PREDICTION = "prediction"
 
 
+class NoTrainingValues(ValueError):
+    """Raised when the rows of a fit hold no labelled row with any feature value."""
+
+
 def random_forest(num_trees: int = 100, max_depth: int = 10, min_rows_per_leaf: int = 1, seed: int = 42) -> Estimator:
     """Regression forest; every feature is a split candidate at every node."""
     return RandomForestRegressor(
@@ -111,7 +115,7 @@ def fit(
     imputer = MedianImputer(features).fit(labelled)
     kept = imputer.kept
     if not kept:
-        raise ValueError(f"no feature has a training value for {label}")
+        raise NoTrainingValues(f"no feature has a training value for {label}")
     stages: list = [imputer]
     if scale:
         stages.append(PopulationScaler(kept).fit(imputer.transform(labelled)))
