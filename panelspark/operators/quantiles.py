@@ -84,13 +84,20 @@ def exact_medians(
             before_first = below
             for b, n, blo, bhi in bs:
                 if first is None and cum + n > k1:
-                    first = (blo, bhi)
+                    first = (b, blo, bhi)
                     before_first = cum
                 if cum + n > k2:
-                    last = (blo, bhi)
+                    last = (b, blo, bhi)
                     break
                 cum += n
-            new_lo, new_hi = first[0], last[1]
+            if first[0] != last[0]:
+                # The middle ranks are adjacent, so when they fall in different
+                # buckets they are the largest value of the first and the
+                # smallest of the next non-empty one.
+                result[c] = (float(first[2]) + float(last[1])) / 2.0
+                finished.append(c)
+                continue
+            new_lo, new_hi = first[1], first[2]
             if new_lo == new_hi:
                 result[c] = float(new_lo)
                 finished.append(c)

@@ -21,6 +21,16 @@ def test_exact_medians_match_numpy_even_with_tiny_collect_limit(spark):
         assert got["c"] is None
 
 
+def test_exact_medians_with_a_dominant_value_on_each_side_of_the_middle(spark):
+    # Even count whose two middle ranks are the last 0 and the first 7; both
+    # values repeat far beyond the collection size.
+    values = [-3.0] + [0.0] * 600 + [7.0] * 500 + [8.0] + [9.0] * 100
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    for buckets in (2, 8, 4096):
+        got = exact_medians(df, ["a"], buckets=buckets, collect_limit=10)
+        assert got["a"] == float(np.median(values))
+
+
 def _nipals(x, y, ncomp):
     """Row-level PLS2 (NIPALS) on standardised data: weights and Y loadings."""
     x = (x - x.mean(0)) / x.std(0)
