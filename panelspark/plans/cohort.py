@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import parse_entity_ref, safe_ratio
 from panelspark.operators import daily
-from panelspark.operators.current import current_reports
+from panelspark.operators.current import current_report_columns
 from panelspark.operators.joins import assemble, distinct_rows
 from panelspark.plans.panel import encoded_reports
 from panelspark.sources import StudyTables
@@ -27,7 +27,8 @@ def regular_cycle_ids(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def cohort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily panel of the regular-cycle cohort with interaction terms."""
     t = StudyTables(spark, data_dir)
-    reports = current_reports(t["daily_reports"]).drop(SUBMITTED, "notes", "phase", "study_interval", "is_weekend")
+    raw = t["daily_reports"]
+    reports = current_report_columns(raw, [c for c in raw.columns if c not in (SUBMITTED, "notes", "phase", "study_interval", "is_weekend")])
     cohort = regular_cycle_ids(spark, data_dir)
     if cohort is not None:
         reports = reports.join(cohort, ENTITY, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import body_mass_index, encode_flow, encode_symptom, safe_ratio
 from panelspark.operators import daily
-from panelspark.operators.current import current_reports, hormone_reports
+from panelspark.operators.current import current_report_columns, hormone_reports
 from panelspark.operators.joins import assemble, distinct_rows, join_common_entities, join_episodes
 from panelspark.operators.windows import personalized_features
 from panelspark.sources import StudyTables, source_tag, work_path, write_table
@@ -73,7 +73,7 @@ def reduced_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant-day panel (lazy): current reports and daily summaries."""
     t = _t(spark, data_dir)
-    spine = current_reports(t["daily_reports"].select(*KEY, *SPINE_COLUMNS, SUBMITTED)).drop(SUBMITTED)
+    spine = current_report_columns(t["daily_reports"], SPINE_COLUMNS)
     return assemble(spine, reduced_sources(t))
 
 

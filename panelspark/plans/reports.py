@@ -144,7 +144,7 @@ def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelspark.operators.audits import sparsity_flags
 
     cols = [*HORMONES, "cycle_day", "phase", "flow_volume", "notes", *SYMPTOMS]
-    cur = current_reports(_reports(spark, data_dir).select(*KEY, SUBMITTED, *cols))
+    cur = current_reports(_reports(spark, data_dir)).select(*KEY, *cols)
     return sparsity_flags(cur, cols)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import audits, daily
 from panelspark.operators import importance as imp
-from panelspark.operators.current import current_reports, hormone_reports
+from panelspark.operators.current import current_report_columns, hormone_reports
 from panelspark.operators.joins import assemble, distinct_rows
 from panelspark.operators.pls import fit_pls, in_sample_r2, vip_tier
 from panelspark.operators.preprocess import scaling_stats
@@ -98,7 +98,8 @@ def feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide daily panel: reports, stress, heart rate, activity, sleep, glucose."""
     t = _t(spark, data_dir)
-    reports = current_reports(t["daily_reports"]).drop(SUBMITTED, "notes", "phase")
+    raw = t["daily_reports"]
+    reports = current_report_columns(raw, [c for c in raw.columns if c not in (SUBMITTED, "notes", "phase")])
     spine = encoded_reports(reports)
     sleep = daily.daily_sleep(t["sleep_episodes"])
     glucose = daily.glucose_variability(distinct_rows(t["glucose_readings"]))
@@ -241,7 +242,8 @@ def vip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pls_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily panel for PLS: encoded reports with sensor summaries per day."""
     t = _t(spark, data_dir)
-    reports = current_reports(t["daily_reports"]).drop(SUBMITTED, "notes", "phase")
+    raw = t["daily_reports"]
+    reports = current_report_columns(raw, [c for c in raw.columns if c not in (SUBMITTED, "notes", "phase")])
     spine = encoded_reports(reports)
     sources = dict(reduced_sources(t))
     main_sleep = daily.longest_episode(

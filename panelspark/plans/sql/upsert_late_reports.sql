@@ -1,7 +1,16 @@
 -- Latest sheet per participant-day with first submission and revisions.
 WITH latest AS (
   SELECT id, day_in_study, lh, estrogen, pdg, phase, cycle_day, fatigue, submitted_at FROM daily_reports
-  QUALIFY row_number() OVER (PARTITION BY id, day_in_study ORDER BY submitted_at DESC) = 1
+  -- Simultaneous submissions: compare the stored columns in order, nulls lowest.
+  QUALIFY row_number() OVER (
+    PARTITION BY id, day_in_study
+    ORDER BY daily_reports.submitted_at DESC,
+      daily_reports.lh DESC NULLS LAST,
+      daily_reports.estrogen DESC NULLS LAST,
+      daily_reports.pdg DESC NULLS LAST,
+      daily_reports.phase DESC NULLS LAST,
+      daily_reports.cycle_day DESC NULLS LAST,
+      daily_reports.fatigue DESC NULLS LAST) = 1
 ),
 agg AS (
   SELECT id, day_in_study, min(submitted_at) AS first_submitted_at, count(DISTINCT submitted_at)::INT AS revisions

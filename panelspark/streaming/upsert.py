@@ -25,13 +25,14 @@ CURRENT_COLUMNS = ("lh", "estrogen", "pdg", "phase", "cycle_day", "fatigue")
 def merge_reports(reports: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     """Per participant-day: the latest sheet, first submission and revisions.
 
-    Ties on the latest submission time between different sheets keep one of
-    them (chosen by a hash of the sheet, so the choice is stable).
+    Different sheets that tie on the latest submission time are ordered by
+    their columns in the order given (nulls lowest) and the greatest is kept;
+    sheets with equal times always arrive in the same daily upload, so the
+    choice does not depend on how uploads are batched.
     """
-    sheet = F.struct(*[F.col(c) for c in (*columns, SUBMITTED)])
-    order = F.struct(F.col(SUBMITTED), F.xxhash64(*[F.col(c) for c in columns]))
+    sheet = F.struct(F.col(SUBMITTED), *[F.col(c) for c in columns])
     merged = reports.groupBy(*KEY).agg(
-        F.max_by(sheet, order).alias("_s"),
+        F.max(sheet).alias("_s"),
         F.min(SUBMITTED).alias("first_submitted_at"),
         F.collect_set(SUBMITTED).alias("_times"),
     )

@@ -92,3 +92,12 @@ def test_job_matches_reference_sql(spark, sf001, name):
     actual = job(name)(spark, sf001).toPandas()
     expected = duck(SQL[name], sf001)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    """The same statements on a small copy of the tables full of nulls,
+    repeated rows and repeated keys."""
+    actual = job(name)(spark, odd_dir).toPandas()
+    expected = duck(SQL[name], odd_dir)
+    assert_same_rows(actual, expected)
