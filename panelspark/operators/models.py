@@ -79,6 +79,35 @@ MODEL_FACTORIES: dict[str, Callable[[], Estimator]] = {
 }
 
 
+def _megabytes(size: str) -> int:
+    """A JVM memory setting such as ``4g`` or ``512m`` in megabytes."""
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    size = size.strip().lower().rstrip("b")
+    if size and size[-1] in units:
+        return int(float(size[:-1]) * units[size[-1]])
+    return int(int(size) / (1024 * 1024))
+
+
+def tree_memory_mb(spark, share: float = 0.25, ceiling: int = 256, floor: int = 16) -> int:
+    """Memory for one tree-learner task's split statistics, in megabytes.
+
+    MLlib's tree learners gather per-node split statistics in each task, up
+    to ``maxMemoryInMB`` (256 by default) and then start another pass over
+    the data. Each of an executor's cores runs such a task, so the budget is
+    a ``share`` of the executor heap divided by its cores; the trees are the
+    same whatever the budget, only the number of passes changes. Local mode
+    runs every task in the driver's JVM, whose heap is read directly.
+    """
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        heap = _megabytes(conf.get("spark.executor.memory", "1g"))
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return int(max(floor, min(ceiling, heap * share / max(cores, 1))))
+
+
 @dataclass
 class FittedModel:
     """A fitted preparation-plus-model pipeline and what it used."""
@@ -125,7 +154,10 @@ def fit(
     prepared = prep.transform(labelled).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
     try:
         start = time.perf_counter()
-        model = estimator.copy({estimator.labelCol: label}).fit(prepared)
+        params = {estimator.labelCol: label}
+        if estimator.hasParam("maxMemoryInMB") and not estimator.isSet("maxMemoryInMB"):
+            params[estimator.getParam("maxMemoryInMB")] = tree_memory_mb(train.sparkSession)
+        model = estimator.copy(params).fit(prepared)
         seconds = time.perf_counter() - start
     finally:
         prepared.unpersist()

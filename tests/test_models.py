@@ -67,3 +67,19 @@ def test_own_models_only_for_entities_with_enough_training_rows(spark, planted):
     ids = {r.id for r in own.select("id").distinct().collect()}
     assert 0 not in ids and len(ids) == 29
     assert own.count() == 29 * 20
+
+
+def test_tree_memory_budget_is_bounded_and_leaves_the_trees_unchanged(spark, planted):
+    assert m._megabytes("4g") == 4096
+    assert m._megabytes("512m") == 512
+    assert m._megabytes("1073741824") == 1024
+    budget = m.tree_memory_mb(spark)
+    assert 16 <= budget <= 256
+    base = m.random_forest(10, 5)
+    plain = m.fit(planted, ["a", "b", "c"], "y", base)
+    tight = m.fit(planted, ["a", "b", "c"], "y", base.copy({base.maxMemoryInMB: 1}))
+    assert plain.pipeline.stages[-1].getMaxMemoryInMB() == budget
+    assert tight.pipeline.stages[-1].getMaxMemoryInMB() == 1
+    a = plain.predict(planted).select("id", "day_in_study", "prediction")
+    b = tight.predict(planted).select("id", "day_in_study", F.col("prediction").alias("p2"))
+    assert a.join(b, ["id", "day_in_study"]).where(F.abs(F.col("prediction") - F.col("p2")) > 1e-9).count() == 0
