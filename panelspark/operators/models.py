@@ -186,14 +186,26 @@ def r2_rmse(scored: DataFrame, label: str, prediction: str = PREDICTION, group:
     )
 
 
-def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
+def driver_heap_mb(spark) -> int:
+    """The driver's heap in megabytes (read from the running JVM)."""
+    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
+
+
+def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4, heap_mb_per_fit: int = 2048) -> list:
     """Run independent fits as concurrent Spark jobs, like ``CrossValidator``'s
     ``parallelism``: each task submits its own jobs from a driver thread, so
     small fits (folds, targets, model kinds) share the cluster instead of
-    queueing one after another. Results keep the order of ``tasks``; the
-    first failure is raised."""
+    queueing one after another. Each running fit keeps its split search and
+    trees on the driver, so at most one fit per ``heap_mb_per_fit`` of driver
+    heap runs at a time. Results keep the order of ``tasks``; the first
+    failure is raised."""
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        parallelism = min(parallelism, max(1, driver_heap_mb(spark) // heap_mb_per_fit))
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
