@@ -117,14 +117,14 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
-    """64-bit hashes of ordered, non-overlapping byte ranges; with ``fold``, A-Z count as a-z.
+def hash_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, reading: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of ordered, non-overlapping byte ranges; ``reading`` maps bytes first, as FOLD_TABLE does A-Z to a-z.
 
     A range's hash is a polynomial in its bytes, read off running sums, then
     mixed. The sums run over pieces of about ``BLOCK_BYTES``, so memory does
     not grow with a long text.
     """
-    codes = _BYTE_CODES[FOLD_TABLE] if fold else _BYTE_CODES
+    codes = _BYTE_CODES if reading is None else _BYTE_CODES[reading]
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -150,3 +150,18 @@ def windows(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarra
         value = value * np.uint64(_BASE) + hashes[step : step + count]
     first = np.flatnonzero(rows[:count] == rows[width - 1 :])
     return mix(value[first]), first
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Sorted hashes of given words, equal to those of the same words in a text."""
+    encoded = [word.encode() for word in words]
+    ends = np.cumsum([len(word) for word in encoded], dtype=np.int64)
+    starts = np.concatenate(([0], ends[:-1])).astype(np.int64) if len(encoded) else ends
+    return np.sort(hash_units(np.frombuffer(b"".join(encoded), np.uint8), starts, ends))
+
+
+def contained(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes occur in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
