@@ -152,9 +152,9 @@ def windows(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarra
     return mix(value[first]), first
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
+def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
     """Sorted hashes of given words, equal to those of the same words in a text."""
-    encoded = [word.encode() for word in words]
+    encoded = [word if isinstance(word, bytes) else word.encode() for word in words]
     ends = np.cumsum([len(word) for word in encoded], dtype=np.int64)
     starts = np.concatenate(([0], ends[:-1])).astype(np.int64) if len(encoded) else ends
     return np.sort(hash_units(np.frombuffer(b"".join(encoded), np.uint8), starts, ends))

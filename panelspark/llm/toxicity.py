@@ -1,7 +1,7 @@
 """Toxicity scores from gradient-boosted trees over dense text features, calibrated by isotonic regression.
 
-Features are rates over a whole text: words of a stated lexicon and of one
-learned from labels, the same words in disguised spelling, abusive words near a
+Features are rates over a whole text: words of a stated lexicon, words that begin
+with a stem learned from labels, stated words in disguised spelling, abusive words near a
 second-person pronoun, capitals, exclamation marks and other punctuation. Three
 disjoint parts of a bounded labelled sample serve to learn the lexicon, to fit
 the trees and to calibrate them, so no step is judged on what it was fitted to.
@@ -24,7 +24,8 @@ from panelspark.llm.storage import checkpointed
 from panelspark.llm.textblocks import FOLD_TABLE, TextBlock, byte_table, contained, hash_units, text_blocks, units, word_hashes
 
 MAX_LABELLED = 20_000
-MAX_LEARNED_WORDS = 500
+MAX_STEMS = 500
+STEM_BYTES = 7
 NEAR_WORDS = 6
 TREES = 20
 
@@ -61,9 +62,10 @@ def dense_features(block: TextBlock, stated: np.ndarray, learned: np.ndarray, pr
     starts, ends = units(block, WORD_BREAKS)
     rows = block.row_of(starts)
     hashes = hash_units(block.data, starts, ends, FOLD_TABLE)
-    listed, found = contained(hashes, stated), contained(hashes, learned)
+    stems = hash_units(block.data, starts, np.minimum(ends, starts + STEM_BYTES), FOLD_TABLE)
+    listed, found = contained(hashes, stated), contained(stems, learned)
     plain = hash_units(block.data, starts, ends, PLAIN_TABLE)
-    disguised = (plain != hashes) & (contained(plain, stated) | contained(plain, learned))
+    disguised = (plain != hashes) & contained(plain, stated)
     abusive = listed | found | disguised
     you = np.flatnonzero(contained(hashes, pronouns))
     hits = np.flatnonzero(abusive)
@@ -95,9 +97,9 @@ def dense_features(block: TextBlock, stated: np.ndarray, learned: np.ndarray, pr
     return np.stack(columns, axis=1)
 
 
-def with_features(texts: DataFrame, learned_words: list[str]) -> DataFrame:
+def with_features(texts: DataFrame, learned_stems: list[bytes]) -> DataFrame:
     """Replace ``text`` by ``features`` (array of double); all other columns stay."""
-    stated, learned, pronouns = word_hashes(LEXICON), word_hashes(learned_words), word_hashes(PRONOUNS)
+    stated, learned, pronouns = word_hashes(LEXICON), word_hashes(learned_stems), word_hashes(PRONOUNS)
     kept = [name for name in texts.columns if name != "text"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +115,15 @@ def with_features(texts: DataFrame, learned_words: list[str]) -> DataFrame:
     return texts.mapInArrow(compute, f"{fields}, features array<double>")
 
 
-def learn_words(sample: DataFrame, limit: int = MAX_LEARNED_WORDS) -> list[str]:
-    """Words held by at least 5% of toxic texts and eight times as often there as in others."""
+def learn_stems(sample: DataFrame, limit: int = MAX_STEMS) -> list[bytes]:
+    """First bytes of words that at least 2% of toxic texts hold, and six times as many of them as of others."""
     totals = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1.0, 0), totals.get(0.0, 0)
-    words = sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    common = (F.col("toxic") >= max(3, 0.05 * toxic)) & (F.col("toxic") * (clean + 1) >= 8 * (F.col("clean") + 1) * (toxic + 1))
-    return [row.word for row in counts.where(common).orderBy(F.desc("toxic"), "word").limit(limit).collect()]
+    words = F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    stems = F.array_distinct(F.transform(words, lambda word: F.substring(F.encode(word, "UTF-8"), 1, STEM_BYTES)))
+    counts = sample.select("label", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    common = (F.length("stem") > 2) & (F.col("toxic") >= max(3, 0.02 * toxic)) & (F.col("toxic") * (clean + 1) >= 6 * (F.col("clean") + 1) * (toxic + 1))
+    return [bytes(row.stem) for row in counts.where(common).orderBy(F.desc("toxic"), "stem").limit(limit).collect()]
 
 
 def score_toxicity(
@@ -143,7 +146,7 @@ def score_toxicity(
     """
     part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(3))
     sample = checkpointed(labelled_sample(docs, labels, label_col, max_labelled, id_col, text_col).withColumn("part", part))
-    learned = learn_words(sample.where("part = 0"))
+    learned = learn_stems(sample.where("part = 0"))
     featured = checkpointed(with_features(sample.where("part > 0"), learned).withColumn("vector", array_to_vector("features")).coalesce(4))
     classes = {(row.part, row.label) for row in featured.select("part", "label").distinct().collect()}
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
