@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.textblocks import FOLD_TABLE, TextBlock, text_blocks
+from panelspark.llm.textblocks import TextBlock, text_blocks
 
 GRAM = 12
 EDIT_RATE = 0.05
@@ -47,7 +47,7 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """An index of passages: their folded bytes, edit budgets, and where each q-gram stands."""
+    """An index of passages: their bytes, edit budgets, and where each q-gram stands."""
 
     texts: list[np.ndarray]
     edits: np.ndarray
@@ -59,7 +59,7 @@ class Passages:
 
     @staticmethod
     def index(texts: list[str], edit_rate: float) -> Passages:
-        folded = [FOLD_TABLE[np.frombuffer(text.strip().encode(), np.uint8)] for text in texts]
+        folded = [np.frombuffer(text.strip().encode(), np.uint8) for text in texts]
         sizes = np.array([len(text) for text in folded], np.int64)
         # The budget stops where the lemma's bound would vanish.
         edits = np.maximum(np.minimum(np.floor(edit_rate * sizes), (sizes - GRAM) // GRAM), 0).astype(np.int64)
@@ -74,7 +74,7 @@ class Passages:
 
     def search(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, passages and edit distances of all occurrences within the budget; the best one for each row and passage."""
-        data = FOLD_TABLE[block.data]
+        data = block.data
         codes = gram_codes(data)
         at = np.flatnonzero(self.filter[(codes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         low, high = (np.searchsorted(self.codes, codes[at], side=side) for side in ("left", "right"))
@@ -158,13 +158,13 @@ def find_passages(
 ) -> DataFrame:
     """Every pair of a document and a passage that occurs in it: ``id_col``, ``passage_id_col``, ``edits``.
 
-    A-Z and a-z count as equal. The edit budget is ``edit_rate`` of the
+    Upper and lower case count as equal. The edit budget is ``edit_rate`` of the
     passage's bytes. Passages under GRAM bytes and null or empty texts match
     nothing. Repeated rows give repeated pairs; null ids are kept; other columns
     are ignored.
     """
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    wanted = passages.select(passages[passage_id_col], passages[passage_text_col]).where(F.octet_length(passages[passage_text_col]) >= GRAM)
+    texts = docs.select(docs[id_col].alias("id"), F.lower(docs[text_col]).alias("text"))
+    wanted = passages.select(passages[passage_id_col], F.lower(passages[passage_text_col])).where(F.octet_length(passages[passage_text_col]) >= GRAM)
     kind, passage_kind = texts.schema["id"].dataType.simpleString(), wanted.schema[0].dataType.simpleString()
     schema = f"`{id_col}` {kind}, `{passage_id_col}` {passage_kind}, edits long"
 
