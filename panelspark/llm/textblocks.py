@@ -105,7 +105,8 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, at least ``length`` of each."""
     global _powers
     if len(_powers[0]) < length:
         tables = []
@@ -130,7 +131,7 @@ def hash_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, reading:
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, side="right")))
         low, high = int(starts[first]), int(ends[last - 1])
-        up, down = _power_tables(max(high - low, BLOCK_BYTES) + 1)
+        up, down = power_tables(max(high - low, BLOCK_BYTES) + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.multiply(codes[data[low:high]], up[: high - low], out=sums[1:])
         np.cumsum(sums, out=sums)
