@@ -18,17 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round is written to the checkpoint folder.
     """
     links = checkpointed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
     while True:
+        # In a star every node points to the centre alone, the centre to itself.
+        ends = links.union(links.select("b", "b")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"), F.max("b").alias("other"))
+        if ends.where("component <> other").isEmpty():
+            return ends.select("node", "component")
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        links = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
-        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
-        joined = links.join(lowest, "a")
-        links = joined.select("b", "low").union(joined.select("a", "low")).toDF("a", "b").where("a <> b").distinct()
-        links = checkpointed(links)
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        joined = larger.join(lowest, "a")
+        links = checkpointed(joined.select("b", "low").union(joined.select("a", "low")).toDF("a", "b").where("a <> b").distinct())
