@@ -70,7 +70,9 @@ def entity_coverage(
         F.sum("_n").alias("records"),
         F.coalesce(F.sum(F.when(in_main, F.col("_n"))), F.lit(0)).alias("records_after"),
     )
-    return per_source.withColumn("main_patients", main_n)
+    listed = main_ids.sparkSession.createDataFrame([(name,) for name, df in sources.items() if entity in df.columns], "source string")
+    # A source without rows has no counts but is still reported.
+    return listed.join(per_source, "source", "left").na.fill(0).withColumn("main_patients", main_n)
 
 
 def percent(num: Column, den: Column) -> Column:

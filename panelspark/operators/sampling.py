@@ -189,6 +189,15 @@ def top_by_count(
     return top.withColumn(rank_col, F.row_number().over(order).cast("int"))
 
 
+def drawn_entities(df: DataFrame, cap: int, entity: str = "id", fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    """``floor(fraction * n)`` entities if ``df`` has more than ``cap`` rows, else all of them."""
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    ids = df.select(entity).where(F.col(entity).isNotNull()).distinct()
+    k = ids.agg(F.floor(F.count(F.lit(1)) * F.lit(float(fraction)))).scalar()
+    drawn = take_lowest(ids, k, [entity], seed, "entities").select(entity)
+    return ids.where(rows <= cap).unionByName(drawn.where(rows > cap))
+
+
 def sample_entities(
     df: DataFrame,
     cap: int,

@@ -66,5 +66,5 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target, the forecaster with the highest R² (first listed on ties)."""
-    m = ev.regression_metrics(forecast_predictions(spark, data_dir))
+    m = ev.regression_metrics(forecast_predictions(spark, data_dir), min_rows=1)
     return ev.best_by(m, ["target"], "r2", "model", MODEL_ORDER).select("target", "model", "r2")

@@ -42,6 +42,9 @@ def top_entities(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame
 
 def sample_entities(spark: SparkSession, data_dir: str, cap: int = 50_000, seed: int = SEED) -> DataFrame:
     """Kept readings per participant after a reproducible 80% participant draw
-    and, if still above ``cap`` rows, an exact row cap."""
-    kept = smp.sample_entities(_glucose(spark, data_dir), cap, ENTITY, 0.8, seed)
-    return kept.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("kept_rows"))
+    and, if still above ``cap`` rows, an exact row cap. A drawn participant
+    whose readings all fell to the row cap is listed with 0."""
+    readings = _glucose(spark, data_dir)
+    kept = smp.sample_entities(readings, cap, ENTITY, 0.8, seed)
+    counts = kept.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY).agg(F.count(F.lit(1)).alias("kept_rows"))
+    return smp.drawn_entities(readings, cap, ENTITY, 0.8, seed).join(counts, ENTITY, "left").na.fill(0, ["kept_rows"])

@@ -2,9 +2,8 @@
 
 Readings arrive as upload batches (files). Repeated readings - rows equal in
 every column, as a re-upload produces - count once: they are removed by
-Spark's streaming deduplication, whose state is kept for ``dedupe_window``
-of upload time and then released, so the state does not grow with the
-stream. The daily statistics are a streaming aggregation keyed by participant
+Spark's streaming deduplication. An upload may be months old, so its state is
+never released and grows with the number of distinct readings. The daily statistics are a streaming aggregation keyed by participant
 and day; its state is one small buffer per participant-day, held by the state
 store and restored from the checkpoint after a restart, so a restarted run
 neither loses nor counts a batch twice. Each micro-batch rewrites the result
@@ -22,13 +21,14 @@ from panelspark.sources import STUDY_SCHEMAS, nan_to_null, source_tag, work_path
 from panelspark.study import DAY, ENTITY
 
 
-def daily_glucose_stats(readings: DataFrame, dedupe_window: str = "30 days") -> DataFrame:
-    """Streaming (or batch) daily statistics of deduplicated readings."""
-    if readings.isStreaming:
-        uploaded = readings.withColumn("_uploaded", F.col("synced_at").cast("timestamp"))
-        deduped = uploaded.withWatermark("_uploaded", dedupe_window).dropDuplicatesWithinWatermark().drop("_uploaded")
-    else:
-        deduped = readings.dropDuplicates()
+def daily_glucose_stats(readings: DataFrame) -> DataFrame:
+    """Streaming (or batch) daily statistics of deduplicated readings.
+
+    A stream has no watermark here, since an upload may come at any time: no
+    reading is dropped for lateness, and the deduplication state grows with the
+    number of distinct readings.
+    """
+    deduped = readings.dropDuplicates()
     late = hours_between("reading_time", "synced_at") > 24
     return deduped.groupBy(ENTITY, DAY).agg(
         F.count(F.lit(1)).alias("readings"),
