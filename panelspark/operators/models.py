@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -127,6 +128,51 @@ class FittedModel:
         return list(zip(self.features, [float(v) for v in vec]))
 
 
+@dataclass
+class Preparation:
+    """Median fill, optional scaling and feature assembly learned on training rows, with those rows prepared.
+
+    Several models and labels can be fitted on one preparation. The prepared
+    rows are cached, because tree learners pass over them once per level and
+    round; ``release`` frees them.
+    """
+
+    stages: list
+    features: list[str]
+    rows: DataFrame
+
+    def apply(self, df: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """Other rows in the same form: the feature vector and ``labels``."""
+        return PipelineModel(self.stages).transform(df).select(FEATURES, *[F.col(c).cast("double").alias(c) for c in labels])
+
+    def fit(self, label: str, estimator: Estimator) -> FittedModel:
+        """Fit ``estimator`` on the prepared rows, whose ``label`` must not be null."""
+        start = time.perf_counter()
+        params = {estimator.labelCol: label}
+        if estimator.hasParam("maxMemoryInMB") and not estimator.isSet("maxMemoryInMB"):
+            params[estimator.getParam("maxMemoryInMB")] = tree_memory_mb(self.rows.sparkSession)
+        model = estimator.copy(params).fit(self.rows)
+        return FittedModel(PipelineModel([*self.stages, model]), self.features, label, time.perf_counter() - start)
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def prepare(train: DataFrame, features: Sequence[str], labels: Sequence[str], scale: bool = False) -> Preparation:
+    """Learn the preparation of ``features`` on the rows of ``train`` and cache those rows with ``labels``."""
+    imputer = MedianImputer(features).fit(train)
+    kept = imputer.kept
+    if not kept:
+        raise NoTrainingValues(f"no feature has a training value for {', '.join(labels)}")
+    stages: list = [imputer]
+    if scale:
+        stages.append(PopulationScaler(kept).fit(imputer.transform(train)))
+    stages.append(VectorAssembler(inputCols=kept, outputCol=FEATURES, handleInvalid="keep"))
+    preparation = Preparation(stages, kept, train)
+    preparation.rows = preparation.apply(train, labels).persist()
+    return preparation
+
+
 def fit(
     train: DataFrame,
     features: Sequence[str],
@@ -136,32 +182,13 @@ def fit(
 ) -> FittedModel:
     """Fit median fill (+ optional scaling) and ``estimator`` on labelled rows.
 
-    Rows with a null label are ignored. The prepared training frame is cached
-    for the duration of the fit, because tree learners pass over it once per
-    level and round, and released afterwards.
+    Rows with a null label are ignored.
     """
-    labelled = train.where(F.col(label).isNotNull())
-    imputer = MedianImputer(features).fit(labelled)
-    kept = imputer.kept
-    if not kept:
-        raise NoTrainingValues(f"no feature has a training value for {label}")
-    stages: list = [imputer]
-    if scale:
-        stages.append(PopulationScaler(kept).fit(imputer.transform(labelled)))
-    assembler = VectorAssembler(inputCols=kept, outputCol=FEATURES, handleInvalid="keep")
-    stages.append(assembler)
-    prep = PipelineModel(stages)
-    prepared = prep.transform(labelled).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
+    preparation = prepare(train.where(F.col(label).isNotNull()), features, [label], scale)
     try:
-        start = time.perf_counter()
-        params = {estimator.labelCol: label}
-        if estimator.hasParam("maxMemoryInMB") and not estimator.isSet("maxMemoryInMB"):
-            params[estimator.getParam("maxMemoryInMB")] = tree_memory_mb(train.sparkSession)
-        model = estimator.copy(params).fit(prepared)
-        seconds = time.perf_counter() - start
+        return preparation.fit(label, estimator)
     finally:
-        prepared.unpersist()
-    return FittedModel(PipelineModel([*stages, model]), kept, label, seconds)
+        preparation.release()
 
 
 def r2_rmse(scored: DataFrame, label: str, prediction: str = PREDICTION, group: Sequence[str] = ()) -> DataFrame:
@@ -186,26 +213,12 @@ def r2_rmse(scored: DataFrame, label: str, prediction: str = PREDICTION, group:
     )
 
 
-def driver_heap_mb(spark) -> int:
-    """The driver's heap in megabytes (read from the running JVM)."""
-    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
-
-
-def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4, heap_mb_per_fit: int = 2048) -> list:
+def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 8) -> list:
     """Run independent fits as concurrent Spark jobs, like ``CrossValidator``'s
     ``parallelism``: each task submits its own jobs from a driver thread, so
     small fits (folds, targets, model kinds) share the cluster instead of
-    queueing one after another. Each running fit keeps its split search and
-    trees on the driver, so at most one fit per ``heap_mb_per_fit`` of driver
-    heap runs at a time. Results keep the order of ``tasks``; the first
+    queueing one after another. Results keep the order of ``tasks``; the first
     failure is raised."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        parallelism = min(parallelism, max(1, driver_heap_mb(spark) // heap_mb_per_fit))
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
