@@ -47,6 +47,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     lenient: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a headed CSV file.
 
@@ -54,10 +55,17 @@ def read_csv(
     null and the row is kept (PERMISSIVE mode); otherwise the read fails on the
     first malformed row. Without a schema the types are inferred, which costs an
     extra pass over the file.
+
+    ``multi_line`` reads quoted line breaks, at the price of one task per file.
+    By default it is on only where cells may hold free text: without a schema,
+    or with a free-text column in it. Sensor exports are split and read in
+    parallel.
     """
+    if multi_line is None:
+        multi_line = schema is None or bool(text_columns(schema.names))
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE" if lenient else "FAILFAST")
     reader = reader.option("nanValue", "NaN").option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
-    reader = reader.option("multiLine", True).option("escape", '"')
+    reader = reader.option("multiLine", multi_line).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     else:
