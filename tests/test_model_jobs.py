@@ -57,3 +57,15 @@ def test_large_sensor_file_is_read_in_parallel_and_text_keeps_its_line_breaks(sp
     survey.write_text('response_id,participant_id,regular_cycle,answered_day,comments\n1,7,yes,3,"two\nlines"\n')
     row = read_csv(spark, str(survey), STUDY_SCHEMAS["cycle_survey"]).where(F.col("response_id") == 1).collect()
     assert [r["comments"] for r in row] == ["two\nlines"]
+
+
+def test_both_stages_score_hormones_and_mark_one_best_model(spark, sf0001, tmp_path, monkeypatch):
+    full = stacking.m.boosted_trees
+    monkeypatch.setattr(stacking.m, "boosted_trees", lambda *args, **kwargs: full(2, 2))
+    path = stacking.run_stage1(spark, sf0001, path=str(tmp_path))
+    scored = spark.read.parquet(f"{path}/panel")
+    assert scored.where((F.col("set") == "test") & F.col("lh_pred").isNull()).count() == 0
+    # Both boosters are the same small one here, so they tie and the first listed wins.
+    rows = sorted(stacking.predict_study_day(spark, path, trees=2).collect(), key=lambda r: stacking.MODEL_ORDER.index(r["model"]))
+    assert [r["model"] for r in rows if r["is_best"]] == [max(rows, key=lambda r: r["r2"])["model"]]
+    assert len(rows) == 3 and all(r["n_train"] > r["n_test"] > 0 for r in rows)
