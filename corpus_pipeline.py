@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.decontamination import find_passages
 from panelspark.llm.line_dedup import delete_repeated_runs
 from panelspark.llm.near_duplicates import near_duplicates
-from panelspark.llm.source_mixing import mix_sources
+from panelspark.llm.source_mixing import mix_blocks
 from panelspark.llm.toxicity import score_toxicity
 from panelspark.sources.writers import work_path
 
@@ -49,8 +49,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Words to take from each remaining document so that the sources reach their target shares."""
-    return mix_sources(docs)
+    """The training mix: text blocks of the remaining documents, drawn so that the sources reach their target shares."""
+    return mix_blocks(docs)
 
 
 STAGES = [

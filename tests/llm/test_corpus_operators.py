@@ -22,7 +22,7 @@ from panelspark.llm.line_dedup import delete_repeated_runs
 from panelspark.llm.line_quality import forward_backward, score_quality
 from panelspark.llm.near_duplicates import near_duplicates, run_length
 from panelspark.llm.ngram_quality import ORDER, KneserNey, judge_quality
-from panelspark.llm.source_mixing import mix_sources, permuted
+from panelspark.llm.source_mixing import mix_blocks, mix_sources, permuted
 from panelspark.llm.textblocks import text_blocks, units
 from panelspark.llm.token_counts import TokenCounter, count_tokens
 from panelspark.llm.toxicity import score_toxicity
@@ -182,6 +182,27 @@ def test_mix_meets_targets_and_limits(spark, odd):
     assert mix_sources(odd.limit(0)).count() == 0
 
 
+def test_mix_holds_the_text_of_every_drawn_block(spark, odd):
+    texts = {at: f" \n{prose(at, 50 + at % 90)}\n\t" for at in range(300)} | {300: prose(300, 3000)}
+    rows = spark.createDataFrame([(at, text, "en", "abc"[min(at % 9, 2)], "x") for at, text in texts.items()], SCHEMA)
+    parts = mix_blocks(rows).collect()
+    taken, slots = Counter(), {}
+    for row in parts:
+        assert row.text.split() == texts[row.doc_id].split()[row.first_word : row.first_word + row.n_words]
+        assert row.text in texts[row.doc_id]
+        taken[row.doc_id] += row.n_words
+        slots.setdefault((row.shard, row.slot), []).append((row.offset, row.n_words, row.source))
+    assert taken == Counter({row.doc_id: row.taken for row in mix_sources(rows).collect()})
+    for block in slots.values():
+        block.sort()
+        assert [offset for offset, _, _ in block] == [sum(words for _, words, _ in block[:at]) for at in range(len(block))]
+        assert len({source for _, _, source in block}) == 1 and sum(words for _, words, _ in block) <= 64
+    shards = Counter(shard for shard, _ in slots)
+    assert set(slots) == {(shard, slot) for shard, count in shards.items() for slot in range(count)}
+    assert sorted(parts) == sorted(mix_blocks(rows.repartition(7)).collect())
+    assert sum(row.n_words for row in mix_blocks(odd).collect()) == sum(row.taken for row in mix_sources(odd).collect())
+
+
 def test_index_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
