@@ -5,8 +5,9 @@ sentence end), each named by a hash. Prefix doubling names longer runs: the name
 of 2**(k+1) lines joins the names of its two halves of 2**k. Suffixes with equal
 names of their first ``min_words`` words share a common prefix of that length, so
 the groups of equal names are the intervals of the suffix array whose longest
-common prefix is long enough. Deeper sorting would not change what is deleted:
-a longer repeated run is the union of its overlapping shorter ones. In each
+common prefix is long enough. Runs are named from every line on and up to every
+line's end, so a longer repeated run is the union of named ones, its last lines
+included, and deeper sorting would not change what is deleted. In each
 interval the first place in document order stays and the others are deleted.
 
 Names depend on content alone, so tasks name their documents without exchange.
@@ -33,7 +34,7 @@ SENTENCE_ENDS = byte_table(b".!?")
 
 
 def repeated_run_names(block: TextBlock, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every line the shortest run from there with ``min_words`` words: its row, name, first byte and end."""
+    """The shortest runs of ``min_words`` words that begin or end with each line: row, name, first byte and end of each."""
     starts, ends = units(block)
     none = np.empty(0, np.int64)
     if not len(starts):
@@ -46,10 +47,14 @@ def repeated_run_names(block: TextBlock, min_words: int) -> tuple[np.ndarray, np
     first = np.concatenate(([0], last[:-1] + 1))
     names = [hash_units(block.data, starts[first], ends[last])]
     line_rows = rows[first]
+    lines = np.arange(len(last))
     stop = np.searchsorted(last + 1, first + min_words)
-    fits = np.flatnonzero(stop < len(last))
-    fits = fits[line_rows[stop[fits]] == line_rows[fits]]
-    length = stop[fits] - fits + 1
+    start = np.searchsorted(first, last + 1 - min_words, side="right") - 1
+    onward, back = stop < len(last), start >= 0
+    begin, stop = np.concatenate((lines[onward], start[back])), np.concatenate((stop[onward], lines[back]))
+    inside = line_rows[begin] == line_rows[stop]
+    begin, stop = np.divmod(np.unique(begin[inside] * len(last) + stop[inside]), len(last))
+    length = stop - begin + 1
     level = np.frexp(length)[1] - 1
     for depth in range(int(level.max(initial=0))):
         half = names[-1]
@@ -58,12 +63,12 @@ def repeated_run_names(block: TextBlock, min_words: int) -> tuple[np.ndarray, np
         longer[:-step] = mix(half[:-step] * np.uint64(3) + half[step:])
         names.append(longer)
     table = np.stack(names)
-    tail = stop[fits] + 1 - (1 << level)
-    name = mix(table[level, fits] * np.uint64(5) + table[level, tail] + length.astype(np.uint64))
-    end_of_run = np.append(starts, len(block.data))[last[stop[fits]] + 1]
-    end_of_run = np.minimum(end_of_run, block.offsets[line_rows[fits] + 1])
-    base = block.offsets[line_rows[fits]]
-    return line_rows[fits], name, starts[first[fits]] - base, end_of_run - base
+    tail = stop + 1 - (1 << level)
+    name = mix(table[level, begin] * np.uint64(5) + table[level, tail] + length.astype(np.uint64))
+    end_of_run = np.append(starts, len(block.data))[last[stop] + 1]
+    end_of_run = np.minimum(end_of_run, block.offsets[line_rows[begin] + 1])
+    base = block.offsets[line_rows[begin]]
+    return line_rows[begin], name, starts[first[begin]] - base, end_of_run - base
 
 
 def _places(docs: DataFrame, min_words: int) -> DataFrame:
@@ -102,7 +107,7 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Adds ``deleted_bytes``. Copies are deleted within one document too. The
     copy with the smallest integer id stays (null ids come last). Rows with
     equal id and text are one document and keep equal texts. A document that is
-    a copy as a whole ends up with an empty text. Null texts stay null; texts
+    a copy as a whole keeps no word. Null texts stay null; texts
     below ``min_words`` words are never changed.
     """
     rank = F.coalesce(docs[id_col].cast("long"), F.lit(2**63 - 1))
@@ -112,7 +117,7 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = places.withColumn("order", order).where("copy or order > 1")
     cuts = copies.groupBy(F.col("key").alias("cut_key")).agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("cuts"))
     text = F.encode("text", "UTF-8")
-    # Both ends of the runs grow together, so what stays lies between one run's end and the next one's start.
+    # No run lies inside another unless they share an end, so both ends grow together: what stays lies between one run's end and the next one's start.
     begins = F.concat(F.array(F.lit(0)), F.col("cuts.end"))
     ends = F.concat(F.col("cuts.begin"), F.array(F.octet_length("text")))
     pieces = F.zip_with(begins, ends, lambda begin, end: F.when(end > begin, F.decode(F.substring(text, begin + 1, end - begin), "UTF-8")).otherwise(""))

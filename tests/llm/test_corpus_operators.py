@@ -122,6 +122,18 @@ def test_line_dedup_keeps_the_first_copy(spark, odd):
     assert {row.text for row in cleaned.where("doc_id = 5").collect()} == {prose(5, 80), "other text"}
 
 
+def test_line_dedup_deletes_the_last_lines_of_a_copy(spark):
+    words = prose(98, 42).replace(".", "").split()
+    lines, at = [], 0
+    for length in (15, 12, 10, 5):
+        lines.append(" ".join(words[at : at + length]))
+        at += length
+    shared = "\n".join(lines)
+    texts = [shared, shared, f"{prose(1, 40)}\n{shared}\n{prose(2, 40)}", f"{lines[3]}\n{prose(3, 40)}"]
+    rows = {row.doc_id: row.text for row in delete_repeated_runs(docs_of(spark, texts)).collect()}
+    assert rows == {1: shared, 2: "", 3: f"{prose(1, 40)}\n{prose(2, 40)}", 4: texts[3]}
+
+
 def test_passages_are_found_with_few_edits(spark, odd):
     passage = prose(50, 30)
     edited = passage[:40] + passage[41:90] + "zz" + passage[90:]
