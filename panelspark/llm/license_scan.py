@@ -1,7 +1,9 @@
-"""Licence notices in documents, found by an exact set-similarity join of lines with notice templates.
+"""Licence notices in documents, found by an exact set-similarity join of lines and word windows with notice templates.
 
 A line matches a template if it holds at least ``threshold`` of the template's
-distinct words. Words are ordered by how many documents of the corpus hold
+distinct words. So does a window of words about as long as the template, which
+runs across line breaks and so finds wrapped notices; windows are compared only
+in texts that hold enough of the template's words at all. For lines, words are ordered by how many documents of the corpus hold
 them, rarest first. Three filters then spare most comparisons and lose no match:
 
 * prefix: a match shares a word with the template's first ``size - needed + 1``;
@@ -91,7 +93,7 @@ def scan_licenses(
     a phrase stands; ``first_word`` and ``last_word``, the smallest and largest
     of these (null if none); ``base_labels`` from phrases; ``labels`` from
     phrases and templates; and ``score``, the largest share of a matched
-    template's words found in one line, 0 without a match. A null or empty text
+    template's words found in one line or window, 0 without a match. A null or empty text
     has no words and no labels. Repeated rows stay repeated, null ids are kept,
     other columns are ignored.
     """
@@ -101,12 +103,14 @@ def scan_licenses(
     ordered = order_by_frequency(docs, vocabulary, text_col)
     rank = {word: place for place, word in enumerate(ordered)}
     entries, prefix_words = [], set()
-    for label, words in by_label:
+    for (label, words), (_, notice) in zip(by_label, templates, strict=True):
+        # A window has room for as many foreign words as the template may lack.
+        width = math.ceil(len(list(filter(None, re.split(SEPARATORS, notice)))) / threshold)
         words = sorted(words, key=rank.__getitem__)
         needed = math.ceil(threshold * len(words) - 1e-9)
         prefix = words[: len(words) - needed + 1]
         prefix_words.update(prefix)
-        entries.append(F.struct(F.lit(label).alias("label"), _literal(words).alias("words"), _literal(prefix).alias("prefix"), F.lit(needed).alias("needed")))
+        entries.append(F.struct(F.lit(label).alias("label"), _literal(words).alias("words"), _literal(prefix).alias("prefix"), F.lit(needed).alias("needed"), F.lit(width).alias("width")))
 
     def matches(line: Column) -> Column:
         """(label, score) of each template that a line's template words, rarest first, match."""
@@ -130,17 +134,29 @@ def scan_licenses(
     lead = (F.get(words, F.lit(0)) == "").cast("int")
     trail = ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
 
+    def spread(template: Column) -> Column:
+        """(label, score) of the template if a window of the text matches it; the best window begins with one of its words."""
+
+        def shared(word: Column, at: Column) -> Column:
+            window = F.slice(words, at + 1, template["width"])
+            return F.when(F.array_contains(template["words"], word), F.size(F.array_intersect(window, template["words"])))
+
+        most = F.array_max(F.transform(words, shared))
+        match = F.when(most >= template["needed"], F.struct(template["label"].alias("label"), (most / F.size(template["words"])).alias("score")))
+        return F.when(F.size(F.array_intersect(F.col("held"), template["words"])) >= template["needed"], match)
+
     def places(phrase: str, label: str) -> Column:
         return F.transform(_phrase_starts(words, phrase), lambda at: F.struct((at - lead).alias("at"), F.lit(label).alias("label")))
 
     starts = F.flatten(F.array(*(places(phrase, label) for phrase, label in phrases.items())))
     lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(_literal(ordered), _words(line)))
+    near = F.concat(F.flatten(F.transform(lines, matches)), F.array_compact(F.transform(F.array(*entries), spread)))
     kind = "array<struct<at:int,label:string>>"
     found = held.select(
         "id",
         (F.size(words) - lead - trail).cast("long").alias("n_words"),
         F.when(F.arrays_overlap("held", _literal(sorted(gates))), starts).otherwise(F.array().cast(kind)).alias("base"),
-        F.when(F.arrays_overlap("held", _literal(sorted(prefix_words))), F.flatten(F.transform(lines, matches))).otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("near"),
+        F.when(F.arrays_overlap("held", _literal(sorted(prefix_words))), near).otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("near"),
     )
 
     def joined(*labels: str) -> Column:

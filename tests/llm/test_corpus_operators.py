@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ import pytest
 from panelspark.llm.components import connected_components
 from panelspark.llm.context_mixing import score_texts
 from panelspark.llm.decontamination import find_passages
-from panelspark.llm.license_scan import scan_licenses
+from panelspark.llm.license_scan import TEMPLATES, scan_licenses
 from panelspark.llm.line_dedup import delete_repeated_runs
 from panelspark.llm.line_quality import forward_backward, score_quality
 from panelspark.llm.near_duplicates import near_duplicates, run_length
@@ -83,6 +84,14 @@ def test_license_phrases_and_notices(spark, odd):
     assert scan_licenses(odd).count() == odd.count()
 
 
+def test_license_notices_are_found_across_line_breaks(spark):
+    notices = {label: notice for label, notice in TEMPLATES if len(notice) > 100}
+    texts = [prose(1, 40) + "\n" + textwrap.fill(notice, 72, initial_indent=" * ", subsequent_indent=" * ") + "\n" + prose(2, 40) for notice in notices.values()]
+    scattered = "\n".join(f"{word} {prose(at, 9)}" for at, word in enumerate(notices["mit"].split()))
+    rows = {row.doc_id: (row.labels, row.score) for row in scan_licenses(docs_of(spark, [*texts, scattered]), phrases={"all rights reserved": "reserved"}).collect()}
+    assert rows == {at: (label, 1.0) for at, label in enumerate(notices, 1)} | {len(texts) + 1: ("", 0.0)}
+
+
 def test_toxicity_finds_planted_words(spark, odd):
     texts = [prose(at, 60) + (" you idiot, stupid scum" if at % 3 == 0 else "") for at in range(400)]
     docs = docs_of(spark, texts, 0)
