@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.writers import shared_root
 
-CACHED_PIECES = 400_000
-BLOCK_CHARS = 1 << 20
+CACHED_PIECES = 250_000
+BLOCK_CHARS = 1 << 18
 PRODUCT_ENTRIES = 1 << 20
 
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
