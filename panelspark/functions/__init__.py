@@ -14,6 +14,7 @@ from panelspark.functions.expressions import (
     body_mass_index,
     hash_bucket,
     hours_between,
+    minutes_since_noon,
     phase_flags,
     safe_ratio,
     seeded_hash,
@@ -30,6 +31,7 @@ __all__ = [
     "hours_between",
     "is_unmapped",
     "label_map",
+    "minutes_since_noon",
     "parse_entity_ref",
     "phase_flags",
     "safe_ratio",

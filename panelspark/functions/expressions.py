@@ -62,3 +62,9 @@ def body_mass_index(weight_kg: str | Column = "weight", height_cm: str | Column
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in hours (double), microsecond precise."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3.6e9)
+
+
+def minutes_since_noon(time: str | Column) -> Column:
+    """Minutes (with fraction) from the latest noon at or before a timestamp."""
+    of_day = F.hour(_col(time)) * 60 + F.minute(_col(time)) + F.date_part(F.lit("SECOND"), _col(time)).cast("double") / 60
+    return F.pmod(of_day + 720, F.lit(1440.0))

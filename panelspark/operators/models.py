@@ -27,6 +27,7 @@ from panelspark.operators.preprocess import MedianImputer, PopulationScaler
 
 FEATURES = "_features"
 PREDICTION = "prediction"
+MAX_DEPTH = 30  # MLlib grows no deeper trees
 
 
 class NoTrainingValues(ValueError):
@@ -35,11 +36,13 @@ class NoTrainingValues(ValueError):
 
 def random_forest(num_trees: int = 100, max_depth: int = 10, min_rows_per_leaf: int = 1, seed: int = 42) -> Estimator:
     """Regression forest; every feature is a split candidate at every node."""
+    if max_depth > MAX_DEPTH:
+        raise ValueError(f"trees can be {MAX_DEPTH} levels deep at most, not {max_depth}")
     return RandomForestRegressor(
         featuresCol=FEATURES,
         predictionCol=PREDICTION,
         numTrees=num_trees,
-        maxDepth=min(max_depth, 30),
+        maxDepth=max_depth,
         minInstancesPerNode=min_rows_per_leaf,
         featureSubsetStrategy="all",
         seed=seed,
@@ -54,7 +57,10 @@ def boosted_trees(
     max_bins: int = 32,
     seed: int = 42,
 ) -> Estimator:
-    """Squared-error gradient boosting (``stepSize`` is half the learning rate)."""
+    """Squared-error gradient boosting (``stepSize`` is half the learning rate).
+
+    MLlib gives the first tree full weight; the rate holds for all later ones.
+    """
     return GBTRegressor(
         featuresCol=FEATURES,
         predictionCol=PREDICTION,
@@ -140,6 +146,14 @@ class Preparation:
     stages: list
     features: list[str]
     rows: DataFrame
+    source: DataFrame
+
+    def narrow(self, features: Sequence[str], labels: Sequence[str]) -> Preparation:
+        """The same medians and scales for some of the features."""
+        stages = [*self.stages[:-1], VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")]
+        narrowed = Preparation(stages, list(features), self.source, self.source)
+        narrowed.rows = narrowed.apply(self.source, labels).persist()
+        return narrowed
 
     def apply(self, df: DataFrame, labels: Sequence[str]) -> DataFrame:
         """Other rows in the same form: the feature vector and ``labels``."""
@@ -168,7 +182,7 @@ def prepare(train: DataFrame, features: Sequence[str], labels: Sequence[str], sc
     if scale:
         stages.append(PopulationScaler(kept).fit(imputer.transform(train)))
     stages.append(VectorAssembler(inputCols=kept, outputCol=FEATURES, handleInvalid="keep"))
-    preparation = Preparation(stages, kept, train)
+    preparation = Preparation(stages, kept, train, train)
     preparation.rows = preparation.apply(train, labels).persist()
     return preparation
 

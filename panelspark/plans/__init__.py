@@ -17,6 +17,8 @@ def reference_sql() -> dict[str, str]:
 
     Keyed by job name; each reads the study tables as views of the same
     names. Jobs whose result depends on a random draw or a model fit have
-    none.
+    none. ``{latest_sheet}`` in a file stands for the clause that keeps one
+    current sheet per participant-day, which many statements share.
     """
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    latest_sheet = (_SQL_DIR / "shared" / "latest_sheet.sql").read_text()
+    return {p.stem: p.read_text().replace("{latest_sheet}", latest_sheet) for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -77,6 +77,26 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(spine, reduced_sources(t))
 
 
+def sensor_panel(spark: SparkSession, data_dir: str, columns) -> tuple[DataFrame, list[str]]:
+    """Current reports with ``columns`` and all daily sensor summaries, activity included, and the names of the latter."""
+    t = _t(spark, data_dir)
+    minutes = [F.max(c).alias(c) for c in ("sedentary", "lightly", "moderately", "very")]
+    sources = [*reduced_sources(t), ("activity", distinct_rows(t["active_minutes"]).groupBy(*KEY).agg(*minutes))]
+    sensors = [c for _, source in sources for c in source.columns if c not in KEY]
+    return assemble(current_report_columns(t["daily_reports"], columns), sources), sensors
+
+
+def predictor_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Current reports with hormones, phase and everything a hormone model may learn from, and the names of those features.
+
+    Features are the symptom and flow scores, the cycle day and the daily
+    sensor summaries; none derives from a hormone.
+    """
+    answers = [*SYMPTOMS, "flow_volume", "cycle_day"]
+    panel, sensors = sensor_panel(spark, data_dir, [*HORMONES, "phase", *answers])
+    return encoded_reports(panel), [*answers, *sensors]
+
+
 def assemble_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the participant-day panel and write it as a Parquet table."""
     path = out_dir or work_path(spark, "assemble_panel", source_tag(data_dir))
@@ -239,5 +259,7 @@ __all__ = [
     "join_entity_attributes",
     "join_sleep_multiplicity",
     "participant_glucose_summary",
+    "predictor_panel",
     "reduced_sources",
+    "sensor_panel",
 ]

@@ -1,19 +1,11 @@
 -- Latest sheet per participant-day with first submission and revisions.
 WITH latest AS (
-  SELECT id, day_in_study, lh, estrogen, pdg, phase, cycle_day, fatigue, submitted_at FROM daily_reports
-  -- Simultaneous submissions: compare the stored columns in order, nulls lowest.
-  QUALIFY row_number() OVER (
-    PARTITION BY id, day_in_study
-    ORDER BY daily_reports.submitted_at DESC,
-      daily_reports.lh DESC NULLS LAST,
-      daily_reports.estrogen DESC NULLS LAST,
-      daily_reports.pdg DESC NULLS LAST,
-      daily_reports.phase DESC NULLS LAST,
-      daily_reports.cycle_day DESC NULLS LAST,
-      daily_reports.fatigue DESC NULLS LAST) = 1
+  SELECT * REPLACE (CASE WHEN isnan(lh) THEN NULL ELSE lh END AS lh, CASE WHEN isnan(estrogen) THEN NULL ELSE estrogen END AS estrogen, CASE WHEN isnan(pdg) THEN NULL ELSE pdg END AS pdg)
+  FROM daily_reports
+  {latest_sheet}
 ),
-agg AS (
+submissions AS (
   SELECT id, day_in_study, min(submitted_at) AS first_submitted_at, count(DISTINCT submitted_at)::INT AS revisions
   FROM daily_reports GROUP BY id, day_in_study
 )
-SELECT l.*, a.first_submitted_at, a.revisions FROM latest l JOIN agg a USING (id, day_in_study)
+SELECT l.*, s.first_submitted_at, s.revisions FROM latest l JOIN submissions s USING (id, day_in_study)

@@ -10,6 +10,7 @@ from panelspark.sources.readers import (
 )
 from panelspark.sources.schemas import STUDY_SCHEMAS
 from panelspark.sources.writers import (
+    csv_to_parquet,
     shared_root,
     source_tag,
     table_exists,
@@ -21,6 +22,7 @@ from panelspark.sources.writers import (
 __all__ = [
     "STUDY_SCHEMAS",
     "StudyTables",
+    "csv_to_parquet",
     "nan_to_null",
     "prune_text_columns",
     "read_csv",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.sources.quoted_csv import read_quoted_csv
 from panelspark.sources.schemas import STUDY_SCHEMAS
 from panelspark.study import TEXT_MARKERS
 
@@ -57,12 +58,14 @@ def read_csv(
     extra pass over the file.
 
     ``multi_line`` reads quoted line breaks, at the price of one task per file.
-    By default it is on only where cells may hold free text: without a schema,
-    or with a free-text column in it. Sensor exports are split and read in
-    parallel.
+    By default it is on where cells may be texts. A lenient read with a schema
+    then goes through ``read_quoted_csv``, which splits such files among tasks
+    too.
     """
     if multi_line is None:
-        multi_line = schema is None or bool(text_columns(schema.names))
+        multi_line = schema is None or any(isinstance(field.dataType, T.StringType) for field in schema)
+        if multi_line and schema is not None and lenient:
+            return read_quoted_csv(spark, path, schema)
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE" if lenient else "FAILFAST")
     reader = reader.option("nanValue", "NaN").option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
     reader = reader.option("multiLine", multi_line).option("escape", '"')

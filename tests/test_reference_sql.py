@@ -11,6 +11,7 @@ from panelspark.plans import reference_sql
 
 # Job name -> module of panelspark that defines it (and the function name there).
 JOBS = {
+    "adherence_gaps": ("plans.adherence", "adherence_gaps"),
     "approx_distinct_days": ("plans.panel", "approx_distinct_days"),
     "assemble_panel": ("plans.panel", "assemble_panel"),
     "baseline_normalize": ("plans.reports", "baseline_normalize"),
@@ -25,6 +26,7 @@ JOBS = {
     "consistency_report": ("plans.coverage", "consistency_report"),
     "constant_columns": ("plans.coverage", "constant_columns"),
     "cumulative_sum": ("plans.reports", "cumulative_sum"),
+    "cycle_regularity_check": ("plans.cycles", "cycle_regularity_check"),
     "daily_change": ("plans.reports", "daily_change"),
     "daily_exercise_summary": ("plans.panel", "daily_exercise_summary"),
     "daily_glucose_variability": ("plans.panel", "daily_glucose_variability"),
@@ -41,6 +43,8 @@ JOBS = {
     "feature_sets": ("plans.screening", "feature_sets"),
     "feature_target_correlation": ("plans.screening", "feature_target_correlation"),
     "filter_sources_to_spine": ("plans.coverage", "filter_sources_to_spine"),
+    "glucose_daily_variability_windowed": ("plans.adherence", "glucose_daily_variability_windowed"),
+    "hormone_phase_alignment": ("plans.cycles", "hormone_phase_alignment"),
     "impute_median": ("plans.screening", "impute_median"),
     "interaction_features": ("plans.panel", "interaction_features"),
     "join_common_entities": ("plans.panel", "join_common_entities_rhr"),
@@ -53,6 +57,7 @@ JOBS = {
     "missing_entities": ("plans.coverage", "missing_entities"),
     "model_coverage": ("plans.reports", "model_coverage"),
     "normalize_participant_ref": ("plans.coverage", "normalize_participant_ref"),
+    "ovulation_sensor_profile": ("plans.cycles", "ovulation_sensor_profile"),
     "participant_glucose_summary": ("plans.panel", "participant_glucose_summary"),
     "pearson_agreement": ("plans.evaluation", "pearson_agreement"),
     "personal_deviation": ("plans.reports", "personal_deviation"),
@@ -65,13 +70,14 @@ JOBS = {
     "residuals": ("plans.evaluation", "residuals"),
     "rolling_mean": ("plans.reports", "rolling_mean"),
     "rolling_std": ("plans.reports", "rolling_std"),
+    "sleep_regularity": ("plans.adherence", "sleep_regularity"),
     "sparse_columns": ("plans.reports", "sparse_columns"),
     "spearman_agreement": ("plans.evaluation", "spearman_agreement"),
     "standardize": ("plans.screening", "standardize"),
     "stream_glucose_daily": ("streaming.glucose", "stream_glucose_daily"),
     "top_features": ("plans.screening", "top_features"),
     "unmapped_label_audit": ("plans.coverage", "unmapped_label_audit"),
-    "upsert_late_reports": ("streaming.upsert", "upsert_late_reports"),
+    "upsert_late_reports": ("plans.report_table", "upsert_late_reports"),
     "validate_and_quarantine": ("plans.coverage", "validate_and_quarantine"),
 }
 

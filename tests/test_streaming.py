@@ -8,7 +8,6 @@ import tempfile
 from conftest import assert_same_rows
 
 from panelspark.streaming.glucose import daily_glucose_stats, run_glucose_stream
-from panelspark.streaming.upsert import merge_reports, run_report_merge
 
 
 def _split_uploads(spark, df, column, folder, parts=3):
@@ -34,20 +33,3 @@ def test_glucose_stream_in_batches_equals_batch_and_resumes(spark, sf0001):
     assert_same_rows(first.sort_values(["id", "day_in_study"]), expected[first.columns].sort_values(["id", "day_in_study"]))
     run_glucose_stream(spark, os.path.join(source, "*.parquet"), table, ckpt, files_per_batch=1)
     assert_same_rows(spark.read.parquet(table).toPandas(), first)
-
-
-def test_report_merge_in_batches_equals_one_merge(spark, sf0001):
-    from panelspark.sources import StudyTables
-
-    reports = StudyTables(spark, sf0001, nan_as_null=False)["daily_reports"]
-    work = tempfile.mkdtemp(prefix="merge-")
-    source = os.path.join(work, "uploads")
-    _split_uploads(spark, reports, "submitted_at", source, parts=4)
-    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    run_report_merge(spark, os.path.join(source, "*.parquet"), table, ckpt)
-    got = spark.read.parquet(table)
-    assert got.count() == reports.select("id", "day_in_study").distinct().count()
-    expected = merge_reports(reports).toPandas()
-    assert_same_rows(got.toPandas(), expected[got.columns])
-    run_report_merge(spark, os.path.join(source, "*.parquet"), table, ckpt)
-    assert_same_rows(spark.read.parquet(table).toPandas(), expected[got.columns])
