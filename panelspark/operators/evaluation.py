@@ -164,7 +164,8 @@ def diagnostic_histograms(
     Each series uses its own ``[min, max]`` in the group, the last bin holding
     the maximum; an empty range is widened by 0.5 each way. ``y`` and ``p``
     report densities (``count / (n * width)``), the residual plain counts.
-    Every bin appears, empty ones with 0.
+    Every bin appears, empty ones with 0. Groups are targets and models, of
+    which there are few, so their ranges are broadcast.
     """
     series = F.array(
         F.struct(F.lit("y").alias("series"), F.col(y).alias("v")),
@@ -182,7 +183,7 @@ def diagnostic_histograms(
         F.when(empty, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    placed = long.join(stats, keys).withColumn(
+    placed = long.join(F.broadcast(stats), keys).withColumn(
         "bin",
         F.least(
             F.floor((F.col("v") - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1,

@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from panelspark.study import DAY, ENTITY, KEY
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Exact repeated rows removed before a reduction to a coarser key.
 
+    With ``key``, rows are partitioned by it first. Copies share their key, so
+    removing them, reducing to the key and joining on it all happen in place,
+    and the raw rows are shuffled once. The key must be fine enough that its
+    groups stay small, as participant-days are. Without a key:
+
     Duplicate removal is a hash aggregate on all columns, so repeats collapse
     inside each input partition before anything is shuffled: even a group of
     copies holding a large share of the rows sends one row per partition. The
     following reduction then shuffles only distinct rows, already partially
     aggregated.
     """
-    return df.dropDuplicates()
+    return (df.repartition(*key) if key else df).dropDuplicates()
 
 
 def join_daily(

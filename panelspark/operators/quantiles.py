@@ -8,11 +8,13 @@ value buckets (one small aggregate over all columns at once), keeps the
 range of the buckets holding the middle ranks, and stops when that range
 holds few enough values to collect and sort. Each pass divides the range by
 the bucket count, so a handful of passes reach the collection size at any
-data size; the result is exact.
+data size; the result is exact. Infinite values are only counted: they lie at
+both ends of the order, so the search runs over finite values alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,10 @@ def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
+def _infinite(sign: str):
+    return F.col("_v") == F.lit(f"{sign}Infinity").cast("double")
+
+
 def exact_medians(
     df: DataFrame,
     columns: Sequence[str],
@@ -35,25 +41,35 @@ def exact_medians(
 ) -> dict[str, float | None]:
     """Exact median of the non-null values of each column (None if none).
 
-    For an even count the median is the mean of the two middle values.
+    For an even count the median is the mean of the two middle values; it is
+    None if these are the two infinities.
     """
     columns = list(columns)
     if not columns:
         return {}
     spark = df.sparkSession
-    long = _long(df, columns)
-    base = {
-        r["_f"]: (int(r["n"]), r["lo"], r["hi"])
-        for r in long.groupBy("_f").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-    }
+    every = _long(df, columns)
+    finite = ~_infinite("") & ~_infinite("-")
+    long = every.where(finite)
+    base = every.groupBy("_f").agg(
+        F.count_if(_infinite("-")).alias("lowest"),
+        F.count_if(finite).alias("n"),
+        F.count_if(_infinite("")).alias("highest"),
+        F.min(F.when(finite, F.col("_v"))).alias("lo"),
+        F.max(F.when(finite, F.col("_v"))).alias("hi"),
+    )
     result: dict[str, float | None] = {c: None for c in columns}
     # per column: (k1, k2, lo, hi, below) with 0-based target ranks
-    state = {}
-    for c, (n, lo, hi) in base.items():
-        if n == 0:
+    state, sizes = {}, {}
+    for r in base.collect():
+        total = r["lowest"] + r["n"] + r["highest"]
+        first, last = (total - 1) // 2 - r["lowest"], total // 2 - r["lowest"]
+        ends = {-math.inf if first < 0 else None, math.inf if last >= r["n"] else None} - {None}
+        if ends:
+            result[r["_f"]] = ends.pop() if len(ends) == 1 else None
             continue
-        state[c] = ((n - 1) // 2, n // 2, lo, hi, 0)
-    small = {c: v for c, v in state.items() if base[c][0] <= collect_limit}
+        state[r["_f"]], sizes[r["_f"]] = (first, last, r["lo"], r["hi"], 0), r["n"]
+    small = {c: v for c, v in state.items() if sizes[c] <= collect_limit}
     if small:
         _collect_and_pick(spark, long, small, result)
         for c in small:

@@ -73,33 +73,26 @@ def take_lowest(
     keys: Sequence[str],
     seed: int,
     purpose: str,
-    weight: str | None = None,
 ) -> DataFrame:
     """The ``k`` lowest rows in seeded hash order (all rows if fewer).
 
-    With ``weight`` each row stands for that many copies; the row at the cut
-    keeps only the copies that fit, so exactly ``k`` copies are selected, and
-    the output's ``weight`` column holds the copies taken. Only the bucket that
-    holds the cut is ranked by a window; every other bucket is kept or dropped
-    whole.
+    Only the bucket that holds the cut is ranked by a window; every other
+    bucket is kept or dropped whole. Rows may be repeated: in the bucket of the
+    cut, copies are counted before they are ranked, so a row that makes up much
+    of the table is one row there, and as many copies are taken as fit.
     """
     k_col = k if isinstance(k, Column) else F.lit(int(k))
-    w = F.col(weight) if weight else F.lit(1)
     hashed = _with_hash(df, keys, seed, purpose)
-    offsets = _bucket_offsets(hashed, w).withColumn("_k", k_col.cast("long"))
+    offsets = _bucket_offsets(hashed, F.lit(1)).withColumn("_k", k_col.cast("long"))
     j = hashed.join(F.broadcast(offsets), "_b")
     full = j.where(F.col("_before") + F.col("_bn") <= F.col("_k"))
     cut = j.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_bn") > F.col("_k")))
+    copies = cut.groupBy(*cut.columns).agg(F.count(F.lit(1)).alias("_copies"))
     within = Window.partitionBy("_b").orderBy("_h", *keys).rowsBetween(Window.unboundedPreceding, 0)
-    cut = cut.withColumn("_run", F.sum(w).over(within))
-    room = F.col("_k") - F.col("_before") - (F.col("_run") - w)
-    cut = cut.where(room > 0)
-    drop = ["_h", "_b", "_bn", "_before", "_total", "_k"]
-    if weight:
-        cut = cut.withColumn(weight, F.least(w, room).cast("long"))
-    out_full = full.drop(*drop)
-    out_cut = cut.drop(*drop, "_run")
-    return out_full.unionByName(out_cut)
+    room = F.col("_k") - F.col("_before") - (F.sum("_copies").over(within) - F.col("_copies"))
+    taken = copies.withColumn("_taken", F.least("_copies", room).cast("int")).where(F.col("_taken") > 0)
+    picked = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken"))))
+    return full.select(*df.columns).unionByName(picked.select(*df.columns))
 
 
 def sample_exact(
@@ -111,15 +104,10 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly ``n`` rows without replacement, the same for the same seed.
 
-    Rows need no key: identical rows collapse to one key with a count, and a
-    repeated row may be drawn as often as it occurs. When ``threshold`` is
+    Rows need no key: a repeated row may be drawn as often as it occurs. When ``threshold`` is
     given and the table has at most that many rows, every row is returned.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    picked = take_lowest(counted, n, cols, seed, purpose, weight="_copies")
-    expanded = picked.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
-    sampled = expanded.drop("_i")
+    sampled = take_lowest(df, n, df.columns, seed, purpose)
     if threshold is None:
         return sampled
     rows = df.agg(F.count(F.lit(1))).scalar()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +12,23 @@ from panelspark.operators import daily
 from panelspark.operators.current import current_report_columns
 from panelspark.operators.joins import assemble, distinct_rows
 from panelspark.plans.panel import encoded_reports
-from panelspark.sources import StudyTables
+from panelspark.sources import StudyTables, source_tag, work_path, write_and_reload
 from panelspark.study import ENTITY, KEY, SUBMITTED
 
 
 def regular_cycle_ids(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """Participant ids answering exactly ``yes``; ``None`` if the survey is unreadable."""
+    """Participant ids answering exactly ``yes``; ``None`` if the survey is absent or damaged.
+
+    The ids are written as a table, so that a damaged file shows here and not
+    in the middle of a later job.
+    """
+    path = work_path(spark, "regular_cycle_ids", source_tag(data_dir))
     try:
         survey = StudyTables(spark, data_dir)["cycle_survey"]
-    except FileNotFoundError:
+        ids = survey.where(F.col("regular_cycle") == "yes").select(parse_entity_ref("participant_id").alias(ENTITY))
+        return write_and_reload(spark, ids.where(F.col(ENTITY) >= 0).distinct(), path)
+    except (FileNotFoundError, PySparkException, Py4JError):
         return None
-    ids = survey.where(F.col("regular_cycle") == "yes").select(parse_entity_ref("participant_id").alias(ENTITY))
-    return ids.where(F.col(ENTITY) >= 0).distinct()
 
 
 def cohort_panel(spark: SparkSession, data_dir: str) -> DataFrame:

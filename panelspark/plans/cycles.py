@@ -63,7 +63,7 @@ def ovulation_sensor_profile(spark: SparkSession, data_dir: str, days: int = PRO
 
     def profile(source: str, day: str, column: str, name: str) -> DataFrame:
         value = F.when(F.col(column) != 0, F.col(column)) if name == "resting_hr" else F.col(column)
-        daily = align_day(distinct_rows(tables[source]), day).groupBy(*KEY).agg(F.avg(value).alias("_v"))
+        daily = distinct_rows(align_day(tables[source], day), KEY).groupBy(*KEY).agg(F.avg(value).alias("_v"))
         near = cyc.around_events(cyc.deviations(daily, "_v"), peaks, "peak_day", days)
         return near.groupBy(F.lit(name).alias("measure"), "day_offset").agg(
             F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean_deviation"), F.stddev_samp("_v").alias("std_deviation")

@@ -9,12 +9,14 @@ aggregates.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import evaluation as ev
 from panelspark.operators.current import hormone_reports
 from panelspark.operators.windows import previous_value_models
-from panelspark.sources import StudyTables, source_tag, work_path, write_table
+from panelspark.sources import StudyTables, source_tag, work_path, write_and_reload, write_table
 from panelspark.study import HORMONES
 
 MODEL_ORDER = ("previous", "mean7")
@@ -26,6 +28,11 @@ def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return previous_value_models(cur, HORMONES)
 
 
+def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table written once, for jobs that read it several times."""
+    return write_and_reload(spark, forecast_predictions(spark, data_dir), work_path(spark, "forecasts", uuid4().hex))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE, R², MAPE and truth statistics per target and model."""
     return ev.regression_metrics(forecast_predictions(spark, data_dir))
@@ -38,7 +45,7 @@ def pearson_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlation (average ranks for ties) per target and model."""
-    return ev.spearman(forecast_predictions(spark, data_dir))
+    return ev.spearman(stored_predictions(spark, data_dir))
 
 
 def calibration_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def diagnostic_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model-comparison table, written as a table and read back."""
-    board = ev.leaderboard(forecast_predictions(spark, data_dir), n_features=1)
+    board = ev.leaderboard(stored_predictions(spark, data_dir), n_features=1)
     path = out_dir or work_path(spark, "leaderboard", source_tag(data_dir))
     write_table(board, path)
     return spark.read.parquet(path)

@@ -44,7 +44,7 @@ def _predicted(train: DataFrame, rows: DataFrame, hormone: str, features: list[s
         return rows.withColumn("_estimate", F.lit(None).cast("double"))
     capped = train.withColumn("_capped", F.greatest(F.least(hormone, F.lit(limits["high"])), F.lit(limits["low"])))
     try:
-        fitted = m.fit(capped, features, "_capped", m.random_forest(trees, 10, min_rows_per_leaf=5))
+        fitted = m.fit(capped, features, "_capped", m.random_forest(trees, 10, min_rows_per_leaf=10))
     except m.NoTrainingValues:
         return rows.withColumn("_estimate", F.lit(capped.agg(F.avg("_capped")).first()[0]))
     # The pipeline replaces missing features, so it sees a copy of the rows.

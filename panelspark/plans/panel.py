@@ -37,17 +37,17 @@ def reduced_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
     Exact repeated rows are removed first; episode sources are keyed by the
     day the episode starts.
     """
-    glucose = daily.daily_glucose(distinct_rows(t["glucose_readings"]))
-    hrv = daily.daily_hrv(distinct_rows(t["hrv_details"]))
-    steps = daily.daily_total(distinct_rows(t["step_counts"]), "steps", "total_steps")
-    rhr = distinct_rows(t["resting_heart_rate"]).groupBy(*KEY).agg(F.max("value").alias("resting_hr"))
+    glucose = daily.daily_glucose(distinct_rows(t["glucose_readings"], KEY))
+    hrv = daily.daily_hrv(distinct_rows(t["hrv_details"], KEY))
+    steps = daily.daily_total(distinct_rows(t["step_counts"], KEY), "steps", "total_steps")
+    rhr = distinct_rows(t["resting_heart_rate"], KEY).groupBy(*KEY).agg(F.max("value").alias("resting_hr"))
     stress = (
-        distinct_rows(t["stress_scores"])
+        distinct_rows(t["stress_scores"], KEY)
         .groupBy(*KEY)
         .agg(*[F.max(c).alias(c) for c in ("stress_score", "sleep_points", "exertion_points")])
     )
     sleep = (
-        distinct_rows(_by_day(t["sleep_episodes"], "sleep_start_day_in_study"))
+        distinct_rows(_by_day(t["sleep_episodes"], "sleep_start_day_in_study"), KEY)
         .groupBy(*KEY)
         .agg(
             F.sum("minutesasleep").cast("long").alias("sleep_minutes"),
@@ -55,7 +55,7 @@ def reduced_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
         )
     )
     temperature = (
-        distinct_rows(_by_day(t["computed_temperature"], "sleep_start_day_in_study"))
+        distinct_rows(_by_day(t["computed_temperature"], "sleep_start_day_in_study"), KEY)
         .groupBy(*KEY)
         .agg(F.avg("nightly_temperature").alias("nightly_temperature"))
     )
@@ -81,7 +81,7 @@ def sensor_panel(spark: SparkSession, data_dir: str, columns) -> tuple[DataFrame
     """Current reports with ``columns`` and all daily sensor summaries, activity included, and the names of the latter."""
     t = _t(spark, data_dir)
     minutes = [F.max(c).alias(c) for c in ("sedentary", "lightly", "moderately", "very")]
-    sources = [*reduced_sources(t), ("activity", distinct_rows(t["active_minutes"]).groupBy(*KEY).agg(*minutes))]
+    sources = [*reduced_sources(t), ("activity", distinct_rows(t["active_minutes"], KEY).groupBy(*KEY).agg(*minutes))]
     sensors = [c for _, source in sources for c in source.columns if c not in KEY]
     return assemble(current_report_columns(t["daily_reports"], columns), sources), sensors
 

@@ -28,6 +28,9 @@ from panelspark.sources import StudyTables
 from panelspark.study import DAY, ENTITY, HORMONES, KEY, SUBMITTED, SYMPTOMS
 
 
+FEW_LABELS = 10_000
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return StudyTables(spark, data_dir)["daily_reports"]
 
@@ -52,12 +55,15 @@ def encode_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycle phase label with a 0-based code in binary sort order of labels.
 
-    The codes come from the distinct labels, a small table, which is joined
-    back to every report row.
+    The codes come from the distinct labels and are joined back to every
+    report row. A usual number of labels is broadcast, since shuffling reports
+    by a handful of labels would leave most tasks idle.
     """
     r = _reports(spark, data_dir).select(ENTITY, DAY, SUBMITTED, "phase")
     labels = r.where(F.col("phase").isNotNull()).select("phase").distinct()
     codes = labels.withColumn("phase_code", (F.row_number().over(Window.orderBy("phase")) - 1).cast("int"))
+    if labels.limit(FEW_LABELS + 1).count() <= FEW_LABELS:
+        codes = F.broadcast(codes)
     return r.join(codes, "phase", "left").select(ENTITY, DAY, SUBMITTED, "phase", "phase_code")
 
 

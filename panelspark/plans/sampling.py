@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import sampling as smp
-from panelspark.sources import StudyTables
+from panelspark.sources import StudyTables, source_tag, work_path, write_table
 from panelspark.study import ENTITY, SEED
 
 
@@ -29,14 +29,17 @@ def sample_rows(
 def top_entities_readings(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """All readings of the ``k`` participants with the most readings."""
     g = _glucose(spark, data_dir)
-    return g.join(smp.top_by_count(g, k).select(ENTITY), ENTITY, "left_semi")
+    # At most k ids: broadcasting them keeps a participant with very many readings spread out.
+    return g.join(F.broadcast(smp.top_by_count(g, k).select(ENTITY)), ENTITY, "left_semi")
 
 
-def top_entities(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+def top_entities(spark: SparkSession, data_dir: str, k: int = 1000, out_dir: str | None = None) -> DataFrame:
     """The ``k`` participants with most readings (ties: smaller id), ranked.
 
-    ``top_entities_readings`` returns the kept readings themselves.
+    Writes the kept readings themselves as ``readings`` below ``out_dir``.
     """
+    out_dir = out_dir or work_path(spark, "top_entities", source_tag(data_dir))
+    write_table(top_entities_readings(spark, data_dir, k), f"{out_dir}/readings")
     return smp.top_by_count(_glucose(spark, data_dir), k).select(ENTITY, "readings", "rank")
 
 

@@ -201,7 +201,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = scaling_stats(rows.where(_is_training()), MODEL_FEATURES)
     test = rows.where(~_is_training())
     long = audits.unpivot_struct(test, [], {f: F.col(f).cast("double") for f in MODEL_FEATURES}, "feature", "_v")
-    scaled = long.join(stats, "feature").groupBy("feature").agg(
+    scaled = long.join(F.broadcast(stats), "feature").groupBy("feature").agg(
         F.avg((F.col("_v") - F.col("mean")) / F.col("scale")).alias("test_mean")
     )
     return stats.join(scaled, "feature", "left").select("feature", "mean", "scale", "test_mean")

@@ -2,6 +2,7 @@
 
 from panelspark.sources.readers import (
     StudyTables,
+    files_tag,
     nan_to_null,
     prune_text_columns,
     read_csv,
@@ -23,6 +24,7 @@ __all__ = [
     "STUDY_SCHEMAS",
     "StudyTables",
     "csv_to_parquet",
+    "files_tag",
     "nan_to_null",
     "prune_text_columns",
     "read_csv",

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from panelspark.sources.quoted_csv import read_quoted_csv
 from panelspark.sources.schemas import STUDY_SCHEMAS
+from panelspark.sources.writers import source_tag
 from panelspark.study import TEXT_MARKERS
 
 
@@ -128,6 +129,22 @@ def prune_text_columns(df: DataFrame, markers: Iterable[str] = TEXT_MARKERS) ->
     return df.drop(*drop) if drop else df
 
 
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """Short tag of the files at ``paths``: it changes when a file is added, removed, resized or written anew.
+
+    Only names, sizes and times are read. A path without files counts as absent.
+    """
+    seen = []
+    for path in paths:
+        try:
+            files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+            seen += [f"{r['path']} {r['length']} {r['modificationTime']}" for r in files.collect()]
+        except AnalysisException as exc:
+            if not _is_missing_path(exc):
+                raise
+    return source_tag(*sorted(seen))
+
+
 @dataclass
 class StudyTables:
     """Lazy access to the study tables in one folder.
