@@ -1,10 +1,10 @@
 """Licence notices in documents, found by an exact set-similarity join of lines and word windows with notice templates.
 
-A line matches a template if it holds at least ``threshold`` of the template's
-distinct words. So does a window of words about as long as the template, which
-runs across line breaks and so finds wrapped notices; windows are compared only
-in texts that hold enough of the template's words at all. For lines, words are ordered by how many documents of the corpus hold
-them, rarest first. Three filters then spare most comparisons and lose no match:
+A line about as long as a template matches it if it holds at least ``threshold``
+of the template's distinct words. So does a window of that many words, which
+runs across line breaks and within long lines; windows are compared only in
+texts that hold enough of the template's words at all. For lines, words are
+ordered by how many documents of the corpus hold them, rarest first. Three filters then spare most comparisons and lose no match:
 
 * prefix: a match shares a word with the template's first ``size - needed + 1``;
 * length: a match has at least ``needed`` template words;
@@ -112,14 +112,15 @@ def scan_licenses(
         prefix_words.update(prefix)
         entries.append(F.struct(F.lit(label).alias("label"), _literal(words).alias("words"), _literal(prefix).alias("prefix"), F.lit(needed).alias("needed"), F.lit(width).alias("width")))
 
-    def matches(line: Column) -> Column:
+    def matches(read: Column) -> Column:
         """(label, score) of each template that a line's template words, rarest first, match."""
+        line = read["held"]
 
         def compare(template: Column) -> Column:
             first = F.get(F.array_intersect(line, template["prefix"]), F.lit(0))
             left = F.least(F.size(template["words"]) - F.array_position(template["words"], first), F.size(line) - F.array_position(line, first))
             shared = F.size(F.array_intersect(line, template["words"]))
-            possible = (F.size(line) >= template["needed"]) & first.isNotNull() & (left + 1 >= template["needed"])
+            possible = (F.size(line) >= template["needed"]) & (read["length"] <= template["width"]) & first.isNotNull() & (left + 1 >= template["needed"])
             return F.when(
                 possible,
                 F.when(shared >= template["needed"], F.struct(template["label"].alias("label"), (shared / F.size(template["words"])).alias("score"))),
@@ -149,7 +150,8 @@ def scan_licenses(
         return F.transform(_phrase_starts(words, phrase), lambda at: F.struct((at - lead).alias("at"), F.lit(label).alias("label")))
 
     starts = F.flatten(F.array(*(places(phrase, label) for phrase, label in phrases.items())))
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(_literal(ordered), _words(line)))
+    line_words = F.transform(F.split("text", "\n"), lambda line: F.array_remove(_words(line), ""))
+    lines = F.transform(line_words, lambda line: F.struct(F.size(line).alias("length"), F.array_intersect(_literal(ordered), line).alias("held")))
     near = F.concat(F.flatten(F.transform(lines, matches)), F.array_compact(F.transform(F.array(*entries), spread)))
     kind = "array<struct<at:int,label:string>>"
     found = held.select(

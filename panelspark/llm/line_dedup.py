@@ -104,7 +104,7 @@ def _places(docs: DataFrame, min_words: int) -> DataFrame:
 def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs cut out of ``text_col``; all rows and columns stay.
 
-    Adds ``deleted_bytes``. Copies are deleted within one document too. The
+    Adds ``deleted_bytes``, in place of an input column of that name. Copies are deleted within one document too. The
     copy with the smallest integer id stays (null ids come last). Rows with
     equal id and text are one document and keep equal texts. A document that is
     a copy as a whole keeps no word. Null texts stay null; texts
@@ -123,7 +123,7 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pieces = F.zip_with(begins, ends, lambda begin, end: F.when(end > begin, F.decode(F.substring(text, begin + 1, end - begin), "UTF-8")).otherwise(""))
     cleaned = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     joined = rows.join(cuts, F.col("key") == F.col("cut_key"), "left").select("row", "text", cleaned.alias("cleaned"))
-    columns = [F.col("cleaned").alias(name) if name == text_col else F.col("row").getField(name).alias(name) for name in docs.columns]
+    columns = [F.col("cleaned").alias(name) if name == text_col else F.col("row").getField(name).alias(name) for name in docs.columns if name != "deleted_bytes"]
     return joined.select(*columns, (F.coalesce(F.octet_length("text"), F.lit(0)) - F.coalesce(F.octet_length("cleaned"), F.lit(0))).alias("deleted_bytes"))
 
 

@@ -180,7 +180,7 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_line_field(sample: DataFrame) -> LineField | None:
-    """Fit on a bounded sample of ``text`` and ``label``; None unless both labels occur.
+    """Fit on a bounded sample of ``text`` and ``label``; None unless both labels occur and a text has lines.
 
     Spark computes the line features; only these reach the driver.
     """
@@ -203,6 +203,8 @@ def fit_line_field(sample: DataFrame) -> LineField | None:
         return None
     lengths = [np.frombuffer(value, np.int64) for value in table.column("lengths").to_pylist()]
     rows = np.repeat(np.arange(len(labels)), [len(value) for value in lengths])
+    if not len(rows):
+        return None
     values = np.frombuffer(b"".join(table.column("features").to_pylist()))
     lines = Lines(rows, values.reshape(len(rows), -1), np.concatenate(lengths))
     return LineField.fit(lines, labels)
@@ -222,7 +224,7 @@ def score_quality(
     learned from), ``score`` from 0 to 1 and ``predicted`` (score >= 0.3). At
     most ``max_labelled`` labelled rows are learned from. A null or empty text
     has no good line and gets the lowest score. If the labelled rows do not
-    hold both classes, all scores are 0. Repeated rows and null ids are kept;
+    hold both classes, or are all empty, all scores are 0. Repeated rows and null ids are kept;
     other columns are ignored.
     """
     field = fit_line_field(labelled_sample(docs, labels, label_col, max_labelled, id_col, text_col))

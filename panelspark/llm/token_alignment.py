@@ -26,13 +26,14 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.sources.writers import shared_root
 
 CACHED_PIECES = 250_000
-BLOCK_CHARS = 1 << 18
+BLOCK_BYTES = 1 << 18
 PRODUCT_ENTRIES = 1 << 20
 
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -170,16 +171,16 @@ class TokenAligner:
             yield sum(a), sum(b), sum(groups), b"".join(pairs), ";".join(shown)
 
 
-def bounded_blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts with about ``BLOCK_CHARS`` characters together; a longer text is alone."""
+def bounded_blocks(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with at most ``BLOCK_BYTES`` together; a longer text is alone."""
     low, held = 0, 0
-    for at, text in enumerate(texts):
-        if held and held + len(text or "") > BLOCK_CHARS:
+    for at, size in enumerate(sizes):
+        if held and held + size > BLOCK_BYTES:
             yield low, at
             low, held = at, 0
-        held += len(text or "")
-    if low < len(texts):
-        yield low, len(texts)
+        held += size
+    if low < len(sizes):
+        yield low, len(sizes)
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -212,9 +213,9 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_path, b_path)
         for batch in batches:
-            ids, texts = batch.column("id"), batch.column("text").to_pylist()
-            for low, high in bounded_blocks(texts):
-                a, b, groups, pairs, shown = zip(*aligner.align_texts(texts[low:high]), strict=True)
+            ids, texts = batch.column("id"), batch.column("text")
+            for low, high in bounded_blocks(pc.binary_length(texts).fill_null(0).to_pylist()):
+                a, b, groups, pairs, shown = zip(*aligner.align_texts(texts.slice(low, high - low).to_pylist()), strict=True)
                 ends = np.cumsum([0, *(len(found) // 8 for found in pairs)])
                 links = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(pairs), np.int64)))
                 yield pa.RecordBatch.from_arrays(

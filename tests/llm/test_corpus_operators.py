@@ -247,3 +247,36 @@ def test_line_quality_separates_marked_up_junk(spark, odd):
     held = [row for row in score_quality(docs_of(spark, texts, 0), labels).collect() if row.held_out]
     assert all(row.predicted == (row.doc_id % 4 > 0) for row in held)
     assert score_quality(odd, labels).count() == odd.count()
+
+
+def test_notice_words_scattered_over_a_long_line_are_no_notice(spark):
+    scattered = " ".join(f"{word} {prose(at, 60)}" for at, word in enumerate("Released under the MIT License".split()))
+    inside = f"{prose(1, 200)} Released under the MIT License. {prose(2, 200)}"
+    rows = {row.doc_id: (row.labels, row.score) for row in scan_licenses(docs_of(spark, [scattered, inside])).collect()}
+    assert rows == {1: ("", 0.0), 2: ("mit", 1.0)}
+
+
+def test_word_base_equals_a_plain_count(spark):
+    texts = [prose(at, 30 + at % 7) + (" Zz" if at % 5 == 0 else "") for at in range(60)]
+    rows = {row.doc_id: row for row in score_texts(docs_of(spark, texts)).collect()}
+    tokens = {at: [*text.lower().split(), None] for at, text in enumerate(texts, 1)}
+    counts = Counter(token for at in tokens if not rows[at].held_out for token in tokens[at])
+    total = sum(counts.values())
+    assert any(row.held_out for row in rows.values())
+    for at, found in tokens.items():
+        base = sum(np.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in found)
+        assert rows[at].base_score == pytest.approx(base)
+        assert (rows[at].n_tokens, rows[at].n_known, rows[at].train_tokens) == (len(found), sum(counts[token] > 0 for token in found), total)
+
+
+def test_empty_tables_and_empty_training_texts(spark, odd):
+    assert score_texts(odd.limit(0)).count() == 0
+    empty = docs_of(spark, [""] * 40, 0)
+    labels = spark.createDataFrame([(at, at % 2) for at in range(40)], "doc_id long, quality int")
+    assert {row.score for row in score_quality(empty, labels).collect()} == {0.0}
+
+
+def test_line_dedup_replaces_a_column_of_its_own_name(spark):
+    docs = docs_of(spark, [prose(1, 90), prose(1, 90)]).withColumnRenamed("word", "deleted_bytes")
+    rows = {row.doc_id: row for row in delete_repeated_runs(docs).collect()}
+    assert rows[1].deleted_bytes == 0 and rows[2].deleted_bytes > 0
