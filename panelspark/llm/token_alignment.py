@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.writers import shared_root
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 150_000
 BLOCK_BYTES = 1 << 18
 PRODUCT_ENTRIES = 1 << 20
 
