@@ -1 +1 @@
-"""Incremental jobs on Structured Streaming: daily glucose and report merge."""
+"""Incremental jobs on Structured Streaming: daily glucose statistics."""
