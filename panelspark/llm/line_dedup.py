@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.textblocks import TextBlock, byte_table, hash_units, mix, text_blocks, units
 
-# A repeated passage may begin and end inside a line; those partial lines do not count, so this lies below its length.
-MIN_WORDS = 35
+# A repeated passage may begin and end inside a line, and those partial lines do not count. So this lies far below the
+# length of a passage worth deleting, and above that of the one-line notices that many clean texts share.
+MIN_WORDS = 15
 
 SENTENCE_ENDS = byte_table(b".!?")
 

@@ -143,6 +143,32 @@ def test_line_dedup_deletes_the_last_lines_of_a_copy(spark):
     assert rows == {1: shared, 2: "", 3: f"{prose(1, 40)}\n{prose(2, 40)}", 4: texts[3]}
 
 
+def later_copies_deleted(texts: list[list[str]], min_words: int) -> list[str]:
+    """Every line that lies in a run of at least ``min_words`` words found at an earlier place is deleted; all runs are compared."""
+    seen, kept = set(), []
+    for lines in texts:
+        deleted = set()
+        for first in range(len(lines)):
+            for stop in range(first + 1, len(lines) + 1):
+                run = tuple(lines[first:stop])
+                if sum(len(line.split()) for line in run) >= min_words:
+                    if run in seen:
+                        deleted.update(range(first, stop))
+                    seen.add(run)
+        kept.append("".join(line + "\n" for at, line in enumerate(lines) if at not in deleted))
+    return kept
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 15])
+def test_line_dedup_equals_a_comparison_of_all_runs(spark, min_words):
+    draw = random.Random(min_words)
+    lines = [prose(at, words).replace(".", "") for at, words in enumerate((1, 2, 3, 5, 8, 13, 21))]
+    texts = [draw.choices(lines, k=draw.randint(0, 9)) for _ in range(60)]
+    docs = docs_of(spark, ["".join(line + "\n" for line in text) for text in texts]).repartition(5)
+    rows = {row.doc_id: row.text for row in delete_repeated_runs(docs, min_words=min_words).collect()}
+    assert [rows[at] for at in range(1, 61)] == later_copies_deleted(texts, min_words)
+
+
 def test_passages_are_found_with_few_edits(spark, odd):
     passage = prose(50, 30)
     edited = passage[:40] + passage[41:90] + "zz" + passage[90:]
