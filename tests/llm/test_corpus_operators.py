@@ -143,6 +143,16 @@ def test_line_dedup_deletes_the_last_lines_of_a_copy(spark):
     assert rows == {1: shared, 2: "", 3: f"{prose(1, 40)}\n{prose(2, 40)}", 4: texts[3]}
 
 
+def test_quality_rules_reject_junk_marks(spark):
+    clean = [prose(at, 200) for at in range(300)]
+    marked = [" ".join(word + random.Random(at).choice(("###", "$$$", "%%%")) for word in prose(at, 200).split()) for at in range(300, 310)]
+    tables = [" | ".join(prose(at, 200).split()) for at in range(310, 320)]
+    rows = {row.doc_id: row for row in judge_quality(docs_of(spark, clean + marked + tables, 0)).collect()}
+    assert not any(row.base_failed for row in rows.values())
+    assert sum(rows[at].kept for at in range(300)) >= 297
+    assert not any(rows[at].kept for at in range(300, 320))
+
+
 def later_copies_deleted(texts: list[list[str]], min_words: int) -> list[str]:
     """Every line that lies in a run of at least ``min_words`` words found at an earlier place is deleted; all runs are compared."""
     seen, kept = set(), []
