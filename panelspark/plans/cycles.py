@@ -7,16 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions import parse_entity_ref
+from panelspark.functions import encode_symptom, parse_entity_ref
 from panelspark.operators import cycles as cyc
 from panelspark.operators.current import current_report_columns
 from panelspark.operators.daily import align_day
 from panelspark.operators.joins import distinct_rows
 from panelspark.sources import StudyTables
-from panelspark.study import ENTITY, KEY, SPINE
+from panelspark.study import DAY, ENTITY, KEY, SPINE, SYMPTOMS
 
 PROFILE_DAYS = 10
 
+# Days from a cycle's start: the week before it, and its days 4 to 10.
+PREMENSTRUAL_OFFSETS = range(-7, 0)
+POSTMENSTRUAL_OFFSETS = range(3, 10)
+
 # Sensor measures followed around the peak: source, day column, raw column, name.
 PEAK_MEASURES = (
     ("computed_temperature", "sleep_start_day_in_study", "nightly_temperature", "nightly_temperature"),
@@ -70,3 +74,27 @@ def ovulation_sensor_profile(spark: SparkSession, data_dir: str, days: int = PRO
         )
 
     return reduce(DataFrame.unionByName, [profile(*measure) for measure in PEAK_MEASURES])
+
+
+def premenstrual_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's symptoms in the week before menstruation beside those on cycle days 4 to 10.
+
+    A report counts by its distance from any of the participant's cycle
+    starts, whatever cycle day it states itself; between two starts close
+    together it may count on both sides.
+    """
+    tables = StudyTables(spark, data_dir)
+    reports = current_report_columns(tables[SPINE], ["cycle_day", *SYMPTOMS])
+    starts = cyc.with_cycles(reports.select(*KEY, "cycle_day")).select(ENTITY, "cycle_start").distinct()
+    offset = F.explode(F.array(*map(F.lit, (*PREMENSTRUAL_OFFSETS, *POSTMENSTRUAL_OFFSETS))))
+    days = (
+        starts.select(ENTITY, "cycle_start", offset.alias("_offset"))
+        .groupBy(ENTITY, (F.col("cycle_start") + F.col("_offset")).alias(DAY))
+        .agg(F.max(F.col("_offset") < 0).alias("_before"), F.max(F.col("_offset") > 0).alias("_after"))
+    )
+    scores = reports.select(*KEY, *(encode_symptom(name).alias(name) for name in SYMPTOMS)).join(days, list(KEY))
+    answers = scores.unpivot([ENTITY, "_before", "_after"], list(SYMPTOMS), "symptom", "_score").where("_score is not null")
+    before, after = F.when(F.col("_before"), F.col("_score")), F.when(F.col("_after"), F.col("_score"))
+    return answers.groupBy(ENTITY, "symptom").agg(
+        F.count(before).alias("before_days"), F.avg(before).alias("before_mean"), F.count(after).alias("after_days"), F.avg(after).alias("after_mean")
+    )

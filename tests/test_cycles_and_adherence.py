@@ -11,7 +11,8 @@ import pytest
 
 from panelspark.functions import minutes_since_noon
 from panelspark.operators import cycles as cyc
-from panelspark.plans import adherence
+from panelspark.plans import adherence, physiology
+from panelspark.plans import cycles as cycle_jobs
 from panelspark.sources import STUDY_SCHEMAS
 
 REPORTS = "id long, day_in_study int, cycle_day int, lh double"
@@ -100,3 +101,36 @@ def test_glucose_trend_counts_calendar_days_and_ignores_later_ones(spark, study,
     assert found[7].cv_days == 2 and found[7].cv_rolling_mean == pytest.approx((cv[1] + cv[7]) / 2)
     assert found[8].cv_days == 2 and found[8].cv_rolling_mean == pytest.approx((cv[7] + cv[8]) / 2)
     assert found[30].cv_days == 1
+
+
+def at(hour, minute=0, shift=timedelta(0)):
+    return datetime(2023, 1, 2) + timedelta(hours=hour, minutes=minute) + shift
+
+
+@pytest.mark.parametrize("shift", [timedelta(0), timedelta(days=83, hours=7, minutes=31)])
+def test_readings_belong_to_every_sleep_they_fall_into(spark, study, shift):
+    sleeps = [(1, 7, 1, at(22, 30, shift), at(30, 0, shift)), (2, 7, 2, at(29, 0, shift), at(31, 0, shift)), (3, 7, 3, None, at(31, 0, shift)), (4, 8, 1, at(31, 0, shift), at(22, 0, shift))]
+    study(spark, "sleep_episodes", ("log_id", "id", "sleep_start_day_in_study", "start_time", "end_time"), sleeps)
+    study(spark, "hrv_details", ("id", "reading_time", "rmssd"), [(7, at(22, 30, shift), 10.0), (7, at(25, 0, shift), float("nan")), (8, at(25, 0, shift), 99.0)])
+    glucose = [(7, at(22, 29, shift), 9.0), (7, at(29, 30, shift), 5.0), (7, at(29, 30, shift), 5.0), (7, at(30, 0, shift), 7.0), (8, at(25, 0, shift), 1.0)]
+    folder = study(spark, "glucose_readings", ("id", "reading_time", "glucose_value"), glucose)
+    found = {r.log_id: (r.rmssd_count, r.rmssd_mean, r.glucose_count, r.glucose_mean, r.glucose_max) for r in physiology.overnight_physiology(spark, folder).collect()}
+    assert found == {1: (1, 10.0, 1, 5.0, 5.0), 2: (0, None, 2, 6.0, 7.0), 3: (0, None, 0, None, None), 4: (0, None, 0, None, None)}
+
+
+def test_workouts_need_glucose_on_both_sides(spark, study):
+    minute = 60_000
+    workouts = [(1, 7, 5, at(10), 30 * minute, "Run"), (2, 7, 6, at(34), 30 * minute, "Run"), (3, 7, 9, at(12), None, "Swim")]
+    study(spark, "exercise_sessions", ("log_id", "id", "start_day_in_study", "start_time", "duration", "activity_name"), workouts)
+    study(spark, "daily_reports", ("id", "day_in_study", "cycle_day", "submitted_at"), [(7, 5, 14, at(20)), (7, 5, 15, at(21))])
+    glucose = [(7, at(8, 59), 1.0), (7, at(9), 6.0), (7, at(10), 2.0), (7, at(10, 30), 5.0), (7, at(12, 29), 4.0), (7, at(12, 30), 1.0), (7, at(33, 30), 6.0)]
+    folder = study(spark, "glucose_readings", ("id", "reading_time", "glucose_value"), glucose)
+    assert [tuple(r) for r in physiology.exercise_glucose_response(spark, folder).collect()] == [("Run", "luteal", 1, 1, 6.0, 4.5, 4.0)]
+
+
+def test_symptoms_count_by_their_distance_from_cycle_starts(spark, study):
+    # Cycles start on days 1 and 12, so days 5 to 10 lie both before one start and after the other.
+    days = [(1, 1, "High"), (4, 4, "Low"), (7, None, "5"), (11, 11, "1"), (12, 1, "5"), (14, 3, "5"), (15, 4, "odd"), (22, 11, "5")]
+    rows = [(7, day, cycle_day, answer, at(24 * day)) for day, cycle_day, answer in days]
+    folder = study(spark, "daily_reports", ("id", "day_in_study", "cycle_day", "cramps", "submitted_at"), rows)
+    assert [tuple(r) for r in cycle_jobs.premenstrual_symptoms(spark, folder).collect()] == [(7, "cramps", 2, 3.0, 2, 3.5)]

@@ -40,6 +40,7 @@ JOBS = {
     "encode_phase": ("plans.reports", "encode_phase"),
     "encode_symptoms": ("plans.reports", "encode_symptoms"),
     "entity_summary": ("plans.panel", "entity_summary"),
+    "exercise_glucose_response": ("plans.physiology", "exercise_glucose_response"),
     "feature_sets": ("plans.screening", "feature_sets"),
     "feature_target_correlation": ("plans.screening", "feature_target_correlation"),
     "filter_sources_to_spine": ("plans.coverage", "filter_sources_to_spine"),
@@ -57,6 +58,7 @@ JOBS = {
     "missing_entities": ("plans.coverage", "missing_entities"),
     "model_coverage": ("plans.reports", "model_coverage"),
     "normalize_participant_ref": ("plans.coverage", "normalize_participant_ref"),
+    "overnight_physiology": ("plans.physiology", "overnight_physiology"),
     "ovulation_sensor_profile": ("plans.cycles", "ovulation_sensor_profile"),
     "participant_glucose_summary": ("plans.panel", "participant_glucose_summary"),
     "pearson_agreement": ("plans.evaluation", "pearson_agreement"),
@@ -65,6 +67,7 @@ JOBS = {
     "phase_baseline_normalize": ("plans.reports", "phase_baseline_normalize"),
     "phase_flags": ("plans.reports", "phase_flags"),
     "phase_hormone_profile": ("plans.reports", "phase_hormone_profile"),
+    "premenstrual_symptoms": ("plans.cycles", "premenstrual_symptoms"),
     "prune_text_columns": ("plans.coverage", "prune_text_columns_report"),
     "regression_metrics": ("plans.evaluation", "regression_metrics"),
     "residuals": ("plans.evaluation", "residuals"),
