@@ -77,11 +77,16 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(spine, reduced_sources(t))
 
 
+def sensor_sources(t: StudyTables) -> list[tuple[str, DataFrame]]:
+    """The reduced sources and the daily activity minutes."""
+    minutes = [F.max(c).alias(c) for c in ("sedentary", "lightly", "moderately", "very")]
+    return [*reduced_sources(t), ("activity", distinct_rows(t["active_minutes"], KEY).groupBy(*KEY).agg(*minutes))]
+
+
 def sensor_panel(spark: SparkSession, data_dir: str, columns) -> tuple[DataFrame, list[str]]:
     """Current reports with ``columns`` and all daily sensor summaries, activity included, and the names of the latter."""
     t = _t(spark, data_dir)
-    minutes = [F.max(c).alias(c) for c in ("sedentary", "lightly", "moderately", "very")]
-    sources = [*reduced_sources(t), ("activity", distinct_rows(t["active_minutes"], KEY).groupBy(*KEY).agg(*minutes))]
+    sources = sensor_sources(t)
     sensors = [c for _, source in sources for c in source.columns if c not in KEY]
     return assemble(current_report_columns(t["daily_reports"], columns), sources), sensors
 

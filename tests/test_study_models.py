@@ -16,7 +16,7 @@ from panelspark.operators import comparison as cmp
 from panelspark.operators import models as m
 from panelspark.operators.per_entity import own_model_predictions
 from panelspark.operators.quantiles import exact_medians
-from panelspark.plans import cohort, feature_selection, hormone_gaps, modeling, sampling, screening, stacking
+from panelspark.plans import ablation, cohort, feature_selection, hormone_gaps, modeling, sampling, screening, stacking
 from panelspark.study import HORMONES, KEY
 
 
@@ -205,3 +205,16 @@ def test_top_entities_writes_the_kept_readings(spark, sf0001, tmp_path):
     top = sampling.top_entities(spark, sf0001, k=2, out_dir=str(tmp_path)).collect()
     kept = spark.read.parquet(f"{tmp_path}/readings").groupBy("id").count().collect()
     assert {r.id: r["count"] for r in kept} == {r.id: r.readings for r in top} and len(top) == 2
+
+
+def test_leaving_out_a_source_matters_only_if_it_informs(spark, tmp_path):
+    rows = [(e, e % 3, float(day % 7), None, float(day % 7) + 0.01 * e, None) for e in range(9) for day in range(28)]
+    panel = spark.createDataFrame(rows, "id long, fold int, useful double, empty double, lh double, pdg double")
+    features = {"watch": ["useful"], "lost": ["empty"]}
+    found = {(r.target, r.left_out): r for r in ablation.compare_without(panel, features, ["lh", "pdg"], str(tmp_path / "all"), trees=5).collect()}
+    assert set(found) == {("lh", "none"), ("lh", "watch"), ("lh", "lost")}
+    assert {r.rows for r in found.values()} == {252}
+    assert found["lh", "none"].r2 > 0.95 > 0.1 > found["lh", "watch"].r2
+    assert found["lh", "lost"][2:] == found["lh", "none"][2:]
+    alone = ablation.compare_without(panel.where("id = 1"), features, ["lh"], str(tmp_path / "one"), trees=5).collect()
+    assert {(r.rows, r.r2, r.mae) for r in alone} == {(28, None, None)}
