@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ GRAM = 12
 EDIT_RATE = 0.05
 BLOCK_PASSAGE_BYTES = 4 << 20
 FILTER_BITS = 22
+# Shared q-grams are counted in pieces of about this many, since a long rule of dashes shares each of its q-grams with every place of another.
+MATCHES_AT_ONCE = 1 << 20
 
 
 def gram_codes(data: np.ndarray) -> np.ndarray:
@@ -45,6 +48,16 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
     return codes
 
 
+def count_columns(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys``, sorted from the last row to the first, and the sum of ``seen`` for each."""
+    order = np.lexsort(keys)
+    keys = keys[:, order]
+    new = np.ones(keys.shape[1], bool)
+    new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    begin = np.flatnonzero(new)
+    return keys[:, begin], np.diff(np.append(0, np.cumsum(seen[order]))[np.append(begin, len(order))])
+
+
 @dataclass(frozen=True)
 class Passages:
     """An index of passages: their bytes, edit budgets, and where each q-gram stands."""
@@ -78,24 +91,13 @@ class Passages:
         codes = gram_codes(data)
         at = np.flatnonzero(self.filter[(codes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         low, high = (np.searchsorted(self.codes, codes[at], side=side) for side in ("left", "right"))
-        times = high - low
-        at = np.repeat(at, times)
-        posting = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        owner = self.owners[posting]
-        rows = block.row_of(at)
-        inside = at + GRAM <= block.offsets[rows + 1]
-        at, owner, rows, posting = at[inside], owner[inside], rows[inside], posting[inside]
-        width = self.edits[owner] + 1
-        band = (at - self.positions[posting]) // width
-        # Bands cover two widths and overlap by one, so any shift of up to one width lies whole in one of them.
-        keys = np.stack((np.tile(rows, 2), np.tile(owner, 2), np.concatenate((band, band - 1))))
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        new = np.ones(keys.shape[1], bool)
-        new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-        begin = np.flatnonzero(new)
-        count = np.diff(np.append(begin, keys.shape[1]))
-        rows, owner, band = keys[:, begin[count >= self.needed[keys[1, begin]]]]
+        piece = np.cumsum(high - low) // MATCHES_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(at)]
+        keys, count = np.empty((3, 0), np.int64), np.empty(0, np.int64)
+        for first, last in pairwise(edges):
+            found, seen = self._shared(block, at[first:last], low[first:last], high[first:last])
+            keys, count = count_columns(np.concatenate((keys, found), axis=1), np.concatenate((count, seen)))
+        rows, owner, band = keys[:, count >= self.needed[keys[1]]]
         distance = np.empty(len(rows), np.int64)
         for first in range(0, len(rows), 256):
             part = slice(first, first + 256)
@@ -108,6 +110,21 @@ class Passages:
         best[1:] = (rows[1:] != rows[:-1]) | (owner[1:] != owner[:-1])
         return rows[best], owner[best], distance[best]
 
+    def _shared(self, block: TextBlock, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row, passage and band of the q-grams at ``at``, whose postings are ``low`` to ``high``, and how many share each."""
+        times = high - low
+        at = np.repeat(at, times)
+        posting = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+        owner = self.owners[posting]
+        rows = block.row_of(at)
+        inside = at + GRAM <= block.offsets[rows + 1]
+        at, owner, rows, posting = at[inside], owner[inside], rows[inside], posting[inside]
+        width = self.edits[owner] + 1
+        band = (at - self.positions[posting]) // width
+        # Bands cover two widths and overlap by one, so any shift of up to one width lies whole in one of them.
+        keys = np.stack((np.tile(rows, 2), np.tile(owner, 2), np.concatenate((band, band - 1))))
+        return count_columns(keys, np.ones(keys.shape[1], np.int64))
+
     def _align(self, data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, owner: np.ndarray, band: np.ndarray) -> np.ndarray:
         """Fewest edits that turn each passage into a part of its row, along the band's diagonals."""
         sizes = np.array([len(self.texts[passage]) for passage in owner])

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelspark.llm import decontamination
 from panelspark.llm.components import connected_components
 from panelspark.llm.context_mixing import score_texts
 from panelspark.llm.decontamination import find_passages
@@ -179,6 +180,17 @@ def test_line_dedup_equals_a_comparison_of_all_runs(spark, min_words):
     assert [rows[at] for at in range(1, 61)] == later_copies_deleted(texts, min_words)
 
 
+def test_shared_grams_are_counted_alike_in_pieces(monkeypatch):
+    passages = [prose(1, 40), prose(2, 20) + "-" * 300 + prose(3, 20), prose(4, 30)]
+    texts = [prose(5, 50) + passages[1] + "-" * 2000, "-" * 5000, passages[0][3:] + passages[2].replace("ka", "k", 2), ""]
+    index = decontamination.Passages.index(passages, 0.05)
+    block = next(text_blocks(pa.array(texts)))
+    whole = [column.tolist() for column in index.search(block)]
+    monkeypatch.setattr(decontamination, "MATCHES_AT_ONCE", 1000)
+    assert [column.tolist() for column in index.search(block)] == whole
+    assert list(zip(*whole[:2], strict=True)) == [(0, 1), (2, 0), (2, 2)]
+
+
 def test_passages_are_found_with_few_edits(spark, odd):
     passage = prose(50, 30)
     edited = passage[:40] + passage[41:90] + "zz" + passage[90:]
