@@ -23,7 +23,7 @@ from panelspark.llm.license_scan import TEMPLATES, scan_licenses
 from panelspark.llm.line_dedup import delete_repeated_runs
 from panelspark.llm.line_quality import forward_backward, score_quality
 from panelspark.llm.near_duplicates import near_duplicates, run_length
-from panelspark.llm.ngram_quality import ORDER, KneserNey, judge_quality
+from panelspark.llm.ngram_quality import CLASSES, ORDER, KneserNey, judge_quality, window_codes
 from panelspark.llm.source_mixing import mix_blocks, mix_sources, permuted
 from panelspark.llm.textblocks import text_blocks, units
 from panelspark.llm.token_counts import TokenCounter, count_tokens
@@ -119,6 +119,15 @@ def test_quality_rules_reject_repetition_and_keep_prose(spark, odd):
     assert judge_quality(odd).count() == odd.count()
 
 
+def test_perplexity_covers_every_character_of_every_text(spark):
+    texts = ["a", "", "ab", "no. 7 of 9", "it's"]
+    block = next(text_blocks(pa.array(texts)))
+    padded = [("   " + text)[at : at + ORDER] for text in texts for at in range(len(text))]
+    assert window_codes(block).tolist() == [sum(int(CLASSES[ord(char)]) << 6 * (ORDER - 1 - at) for at, char in enumerate(run)) for run in padded]
+    scores = {row.doc_id: row.log_perplexity for row in judge_quality(docs_of(spark, texts)).collect()}
+    assert [scores[at] is None for at in sorted(scores)] == [not text for text in texts]
+
+
 def test_line_dedup_keeps_the_first_copy(spark, odd):
     shared = prose(99, 80)
     texts = [prose(1, 40) + " end. " + shared + " " + prose(2, 40), prose(3, 40) + " end. " + shared + " " + prose(4, 40), prose(5, 90)]
