@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -43,7 +45,12 @@ def test_a_fit_takes_few_jobs_however_many_trees_it_has(spark, prepared, learner
 def test_a_booster_spread_over_tasks_grows_the_same_trees(prepared, monkeypatch):
     alone = prepared.fit("y", m.boosted_trees(5, 4)).pipeline.stages[-1]
     monkeypatch.setattr(trees, "BOOSTED_ROWS", 1000)
+    monkeypatch.setattr(trees, "SPREAD_ROWS", 1000)
+    monkeypatch.setattr(trees, "REFRESHED", 2)
+    start = time.perf_counter()
     assert _same(alone, prepared.fit("y", m.boosted_trees(5, 4)).pipeline.stages[-1])
+    # Tasks that wait for one another at every level would take a second for each, 25 in all.
+    assert time.perf_counter() - start < 20
 
 
 def test_tables_too_large_for_a_task_still_get_a_whole_forest(prepared, monkeypatch):
