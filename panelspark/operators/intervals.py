@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from panelspark.study import ENTITY
 
 HOUR = "_hour"
+# A task takes up to 600 bytes of memory for each reading that it sorts out and joins.
+TASK_READINGS = 1_000_000
 
 
 def clock_hour(time: str | Column) -> Column:
@@ -22,8 +24,14 @@ def clock_hour(time: str | Column) -> Column:
 
 
 def distinct_readings(readings: DataFrame, time: str, entity: str = ENTITY) -> DataFrame:
-    """Exact repeated rows once, partitioned as ``readings_within`` joins them; adds the clock hour."""
-    return readings.withColumn(HOUR, clock_hour(time)).repartition(entity, HOUR).dropDuplicates()
+    """Exact repeated rows once, partitioned as ``readings_within`` joins them; adds the clock hour.
+
+    Tables with more than ``TASK_READINGS`` for each shuffle partition get more
+    partitions, so that a task's memory doesn't grow with the table.
+    """
+    needed = -(-readings.count() // TASK_READINGS)
+    more = [needed] if needed > int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return readings.withColumn(HOUR, clock_hour(time)).repartition(*more, entity, HOUR).dropDuplicates()
 
 
 def readings_within(spans: DataFrame, readings: DataFrame, start: str, end: str, time: str, entity: str = ENTITY) -> DataFrame:
