@@ -177,7 +177,8 @@ def test_negative_ids_get_their_own_model(spark):
 
 def copied(folder, tmp_path):
     target = tmp_path / "study"
-    shutil.copytree(folder, target, ignore=lambda _, names: [n for n in names if n.startswith(("lineitem", "orders", "events", "documents", "embeddings", "pages"))])
+    shutil.copytree(folder, target, ignore=lambda _, names: [n for n in names if n.startswith(("lineitem", "orders", "events", "documents", "embeddings", "pages"))], copy_function=shutil.copyfile)
+    target.chmod(0o755)
     return target
 
 
