@@ -29,6 +29,9 @@ SPAN = 2048
 RATE = 0.5
 CONFIDENCE = (2, 12, 80)
 GATES = (len(CONFIDENCE) + 1) ** 2
+# Characters for which weights are fitted together, and the steps that this takes.
+STRETCH = 1 << 15
+NEWTON_STEPS = 2
 
 # Bytes with a class of their own, besides the letters a-z.
 OWN_CLASS = b" \n.,|#*%$&!-@:\xc3"
@@ -143,6 +146,14 @@ def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return depth, table, turn_table
 
 
+def _doubt(weights: list[np.ndarray], guesses: list[np.ndarray], sign: np.ndarray) -> np.ndarray:
+    """For every decision, how much likelier the other turn was held to be."""
+    mixed = np.zeros(len(sign), np.float32)
+    for weight, guess in zip(weights, guesses, strict=True):
+        mixed += weight * guess
+    return np.exp(-np.clip(mixed * sign, -20, 20))
+
+
 @dataclass(frozen=True)
 class MixingModel:
     """Predictors (a logit for each context slot and tree node), the code tree, and the mixer's first weights."""
@@ -176,63 +187,81 @@ class MixingModel:
         weights = np.full((GATES, len(tables)), 0.4, np.float32)
         return MixingModel(logits, known, depth, nodes, turns, within, weights)
 
-    def read(self, block: TextBlock, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Bits each text costs, and the mixer's weights for each text; with ``learn``, those after its last character.
+    def _decisions(self, stream: Stream, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Of the characters ``at``: their gates and first decisions; of every decision its character, its turn (1 or -1) and each predictor's logit."""
+        classes, slots = stream.classes[at], [slots[at] for slots in stream.slots]
+        gate = self.known[1][slots[1]] * (len(CONFIDENCE) + 1) + self.known[2][slots[2]]
+        # Positions are of NumPy's own index type, which spares a conversion at each of their uses.
+        depth = self.depth[classes]
+        where = np.repeat(np.arange(len(classes)), depth)
+        begins = np.cumsum(depth, dtype=np.intp) - depth
+        path = (classes * self.nodes.shape[1] - begins).take(where) + np.arange(len(where))
+        node, sign = self.nodes.ravel().astype(np.intp).take(path), (2 * self.turns - 1).astype(np.float32).ravel().take(path)
+        guesses = [logits.take((slot.astype(np.intp) * CLASSES).take(where) + node) for logits, slot in zip(self.logits, slots, strict=True)]
+        return gate, begins, where, sign, guesses
+
+    def read(self, block: TextBlock) -> np.ndarray:
+        """Bits each text costs.
 
         All texts of the block advance together, SPAN characters at a time;
         each has weights of its own, so its cost does not depend on the others.
         """
         stream = read_stream(block)
-        count, inputs = len(block), len(self.logits)
-        weights = np.repeat(self.weights[None], count, axis=0).reshape(count * GATES, inputs)
-        bits = np.zeros(count)
+        count = len(block)
+        weights = np.tile(self.weights.T, count)
         length = np.diff(stream.starts)
         text_bytes = np.ones(len(stream.raw), bool)
         text_bytes[stream.starts[1:] - 1] = False
-        residue = np.where(text_bytes, -self.within[stream.raw], 0.0)
-        bits += np.add.reduceat(residue, stream.starts[:-1])
-        nodes, signs = self.nodes.ravel().astype(np.intp), (2 * self.turns - 1).astype(np.float32).ravel()
+        bits = np.add.reduceat(np.where(text_bytes, -self.within[stream.raw], 0.0), stream.starts[:-1])
         for low in range(0, int(length.max()), SPAN):
             rows = np.flatnonzero(length > low)
             sizes = np.minimum(length[rows] - low, SPAN)
             at = np.arange(sizes.sum()) + np.repeat(stream.starts[rows] + low - (np.cumsum(sizes) - sizes), sizes)
-            classes = stream.classes[at]
-            slots = [slots[at] for slots in stream.slots]
-            gate = self.known[1][slots[1]] * (len(CONFIDENCE) + 1) + self.known[2][slots[2]]
+            gate, begins, where, sign, guesses = self._decisions(stream, at)
             choice = np.repeat(rows * GATES, sizes) + gate
-            # Positions are of NumPy's own index type, which spares a conversion at each of their uses.
-            depth = self.depth[classes]
-            where = np.repeat(np.arange(len(at)), depth)
-            first = classes * self.nodes.shape[1] - (np.cumsum(depth) - depth)
-            path = first.take(where) + np.arange(len(where))
-            node, sign = nodes.take(path), signs.take(path)
-            guesses = [logits.take((slot.astype(np.intp) * CLASSES).take(where) + node) for logits, slot in zip(self.logits, slots, strict=True)]
-            mixed = np.zeros(len(where), np.float32)
-            for source, guess in enumerate(guesses):
-                mixed += weights[:, source].take(choice).take(where) * guess
-            doubt = np.exp(-np.clip(mixed * sign, -20, 20))
-            ends = np.cumsum(depth)[np.cumsum(sizes) - 1]
-            begins = np.concatenate(([0], ends[:-1]))
-            bits[rows] += np.add.reduceat(np.log1p(doubt), begins) / np.log(2)
+            doubt = _doubt([values.take(choice).take(where) for values in weights], guesses, sign)
+            bits[rows] += np.add.reduceat(np.log1p(doubt), begins[np.cumsum(sizes) - sizes]) / np.log(2)
             # Weights of a text that ends here are not used again.
-            open_texts = learn | (length[rows] > low + SPAN)
-            if not open_texts.any():
+            if length.max() <= low + SPAN:
                 break
-            on = np.flatnonzero(np.repeat(open_texts, ends - begins))
-            doubt = doubt.take(on)
-            error = sign.take(on) * doubt / (1 + doubt)
-            chosen = choice.take(where.take(on))
-            seen = np.bincount(chosen, minlength=len(weights)) + 64.0
-            for source, guess in enumerate(guesses):
-                weights[:, source] += RATE * np.bincount(chosen, error * guess.take(on), len(weights)) / seen
-        return bits, weights.reshape(count, GATES, inputs)
-
-    def tuned(self, blocks: list[TextBlock], turns: int = 12) -> MixingModel:
-        """The same model with first weights learned from texts that its counts have not seen; without any, the weights stay."""
-        model = self
-        for _ in range(turns if blocks else 0):
-            ends = [(model.read(block, learn=True)[1], np.diff(block.offsets)) for block in blocks]
-            sizes = np.concatenate([size for _, size in ends]) + 1.0
-            mean = np.average(np.concatenate([end for end, _ in ends]), axis=0, weights=sizes).astype(np.float32)
-            model = MixingModel(self.logits, self.known, self.depth, self.nodes, self.turns, self.within, mean)
-        return model
+            error = sign * doubt / (1 + doubt)
+            chosen = choice.take(where)
+            seen = np.bincount(chosen, minlength=weights.shape[1]) + 64.0
+            for values, guess in zip(weights, guesses, strict=True):
+                values += RATE * np.bincount(chosen, error * guess, len(values)) / seen
+        return bits
+
+    def evidence(self, block: TextBlock) -> np.ndarray:
+        """What texts that the counts have not seen tell of the weights, to be added up over blocks.
+
+        For every gate the curvature of the cost around the weights that suit
+        a stretch of text best, and its product with these weights: the parts
+        of a linear system whose solution suits all stretches together.
+        """
+        stream, inputs = read_stream(block), len(self.logits)
+        total = np.zeros((GATES, inputs, inputs + 1))
+        for low in range(0, len(stream.classes), STRETCH):
+            gate, _, where, sign, guesses = self._decisions(stream, slice(low, low + STRETCH))
+            gate = gate.take(where)
+            weights = self.weights.astype(np.float64)
+            for step in range(NEWTON_STEPS):
+                doubt = _doubt([values.take(gate) for values in weights.astype(np.float32).T], guesses, sign)
+                miss = doubt / (1 + doubt)
+                error, bend = sign * miss, miss * (1 - miss)
+                found = np.zeros_like(total)
+                for one, guess in enumerate(guesses):
+                    found[:, one, inputs] = np.bincount(gate, error * guess, GATES)
+                    bent = bend * guess
+                    for other in range(one + 1):
+                        found[:, one, other] = found[:, other, one] = np.bincount(gate, bent * guesses[other], GATES)
+                curve, pull = found[..., :inputs], found[..., inputs]
+                if step < NEWTON_STEPS - 1:
+                    weights += np.linalg.solve(curve + np.eye(inputs), (pull - weights + self.weights)[..., None])[..., 0]
+            pull += (curve @ weights[..., None])[..., 0]
+            total += found
+        return total
+
+    def weighted(self, evidence: np.ndarray) -> np.ndarray:
+        """The weights that suit the summed ``evidence`` best; gates without any keep theirs."""
+        inputs = len(self.logits)
+        return np.linalg.solve(evidence[..., :inputs] + np.eye(inputs), evidence[..., inputs:] + self.weights[..., None])[..., 0].astype(np.float32)

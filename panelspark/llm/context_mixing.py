@@ -5,6 +5,10 @@ contexts, and how often each word occurs. The context tables have a fixed size.
 Each task adds up its own texts' tables and sends them in segments, which are
 summed as a stream, first by salted segment, then by segment.
 
+How far each context is to be trusted shows only on texts that the tables have
+not counted. So fold 1 is counted last: its texts first set the mixer's weights,
+all of them, against the tables of the other folds.
+
 The vocabulary grows with the corpus. The ``HEAD_WORDS`` most frequent words travel
 to the tasks; a word outside them makes up at most one in HEAD_WORDS of all
 words, so the join that looks the others up has no hot key.
@@ -13,6 +17,7 @@ words, so the join that looks the others up has no hot key.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 
 import numpy as np
@@ -26,10 +31,9 @@ from panelspark.llm.storage import checkpointed
 from panelspark.llm.textblocks import FOLD_TABLE, hash_units, text_blocks, units
 
 HEAD_WORDS = 1_000_000
-TUNING_TEXTS = 400
 SEGMENT = 1 << 16
 # Scoring makes some 200 bytes of arrays for each byte that it reads at a time.
-SCORED_BYTES = 1 << 18
+SCORED_BYTES = 1 << 17
 SALTS = 16
 END_OF_TEXT = 0
 
@@ -94,10 +98,18 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _tuning_texts(texts: DataFrame) -> tuple[list, list[str]]:
-    """Ids and whole texts of a bounded sample that sets the mixer's first weights, chosen by id hash."""
-    chosen = texts.orderBy(F.xxhash64("id"), "id").limit(TUNING_TEXTS).select("id", "text").collect()
-    return [row.id for row in chosen], [row.text or "" for row in chosen]
+def _fit_weights(texts: DataFrame, model: MixingModel) -> np.ndarray:
+    """The mixer's weights that suit all ``texts`` best, none of which ``model`` has counted."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(shared.value.evidence(block) for batch in batches for block in text_blocks(batch.column("text"), SCORED_BYTES))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["evidence"])
+
+    found = [np.frombuffer(row.evidence) for row in texts.select("text").mapInArrow(weigh, "evidence binary").collect()]
+    shared.destroy()
+    return model.weighted(sum(found).reshape(*model.weights.shape, -1)) if found else model.weights
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
@@ -108,17 +120,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``train_tokens``, ``base_score`` (word frequencies, each count raised by
     0.1), ``score`` (the mixing model) and ``bits_per_byte`` (null for an empty
     text). Null texts read as empty. Null ids belong to fold 0. Repeated rows are
-    scored alike; other columns are ignored. The mixer's first weights come from
-    at most ``TUNING_TEXTS`` texts of fold 1; the context tables count all other
-    training texts. An empty table gives an empty result.
+    scored alike; other columns are ignored. The context tables count all
+    training texts, and all texts of fold 1 set the mixer's first weights. An
+    empty table gives an empty result.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), fold_of(docs[id_col], folds).alias("fold"))
     context = docs.sparkSession.sparkContext
-    tuning_ids, tuning_texts = _tuning_texts(rows.where("fold = 1"))
-    counts, raw = _count_characters(rows.where((F.col("fold") > 0) & ~F.col("id").isin(tuning_ids)))
-    blocks = list(text_blocks(pa.array(tuning_texts, pa.string()), SCORED_BYTES))
-    model = context.broadcast(MixingModel.build(counts, raw).tuned(blocks))
-    del counts
+    # Tasks send whole tables, so the few texts of fold 1 are counted by fewer tasks.
+    last = rows.where("fold = 1")
+    counts, raw = _count_characters(rows.where("fold > 1"))
+    weights = _fit_weights(last, MixingModel.build(counts, raw))
+    for total, more in zip((counts, raw), _count_characters(last.coalesce(max(context.defaultParallelism, last.rdd.getNumPartitions() // folds))), strict=True):
+        total += more
+    model = context.broadcast(replace(MixingModel.build(counts, raw), weights=weights))
+    del counts, total, more
     words = checkpointed(_count_words(rows.where("fold > 0")))
     spread = sorted((row.n, row["count"]) for row in words.groupBy("n").count().collect())
     train_tokens, distinct = sum(n * times for n, times in spread), sum(times for _, times in spread)
@@ -137,7 +152,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             for block in text_blocks(batch.column("text"), SCORED_BYTES):
                 count = len(block)
-                bits, _ = model.value.read(block)
+                bits = model.value.read(block)
                 starts, ends = units(block)
                 found = np.concatenate((hash_units(block.data, starts, ends, FOLD_TABLE), np.full(count, END_OF_TEXT, np.uint64))).view(np.int64)
                 owner = np.concatenate((block.row_of(starts), np.arange(count)))

@@ -10,12 +10,15 @@ import random
 import re
 import textwrap
 from collections import Counter
+from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from panelspark.llm import decontamination
+from panelspark.llm.bit_mixing import TABLE_ENDS, MixingModel, read_stream, symbol_cells
 from panelspark.llm.components import connected_components
 from panelspark.llm.context_mixing import score_texts
 from panelspark.llm.decontamination import find_passages
@@ -218,6 +221,30 @@ def test_mixing_model_beats_uniform_and_base_is_exact(spark, odd):
     assert score_texts(odd).count() == odd.count()
 
 
+def test_mixing_model_counts_the_texts_that_set_its_weights(spark):
+    """All training texts lie in fold 1 here, and the held-out text repeats one of them."""
+    training = [at for at in range(900) if crc32(str(at).encode()) % 10 == 1]
+    held = next(at for at in range(900) if crc32(str(at).encode()) % 10 == 0)
+    texts = [(at, prose(at, 120)) for at in training] + [(held, prose(training[0], 120))]
+    rows = {row.doc_id: row for row in score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows[held].held_out and rows[held].bits_per_byte < 3
+
+
+def test_mixer_weights_suit_all_unseen_texts():
+    """Every block adds to the weights, which then cost fewer bits than the first ones."""
+    def block(first: int, last: int):
+        return next(text_blocks(pa.array([prose(at, 200) for at in range(first, last)])))
+
+    counts, raw = np.zeros(TABLE_ENDS[-1], np.float32), np.zeros(256)
+    for table, cells in zip(np.split(counts, TABLE_ENDS[:-1]), symbol_cells(read_stream(block(0, 60))), strict=True):
+        np.add.at(table, cells, 1)
+    model = MixingModel.build(counts, raw)
+    unseen = [block(60, 80), block(80, 100)]
+    fitted = replace(model, weights=model.weighted(sum(map(model.evidence, unseen))))
+    assert not np.allclose(fitted.weights, model.weighted(model.evidence(unseen[0])))
+    assert all(fitted.read(one).sum() < model.read(one).sum() for one in unseen)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(at, at + 1) for at in range(10, 60)]
     star = [(100, at) for at in range(101, 140)]
