@@ -46,13 +46,27 @@ def test_a_booster_spread_over_tasks_grows_the_same_trees(prepared, monkeypatch)
     alone = prepared.fit("y", m.boosted_trees(5, 4)).pipeline.stages[-1]
     monkeypatch.setattr(trees, "BOOSTED_ROWS", 1000)
     monkeypatch.setattr(trees, "SPREAD_ROWS", 1000)
-    monkeypatch.setattr(trees, "REFRESHED", 2)
     start = time.perf_counter()
     assert _same(alone, prepared.fit("y", m.boosted_trees(5, 4)).pipeline.stages[-1])
     # Tasks that wait for one another at every level would take a second for each, 25 in all.
     assert time.perf_counter() - start < 20
 
 
+def test_a_spread_booster_applies_each_tree_once(spark, prepared, monkeypatch):
+    monkeypatch.setattr(trees, "BOOSTED_ROWS", 1000)
+    monkeypatch.setattr(trees, "SPREAD_ROWS", 1000)
+    applied, plain = spark.sparkContext.accumulator(0), trees.Tree.predict
+
+    def predict(tree, codes):
+        applied.add(1)
+        return plain(tree, codes)
+
+    monkeypatch.setattr(trees.Tree, "predict", predict)
+    prepared.fit("y", m.boosted_trees(5, 4))
+    # Three tasks hold the rows, and nothing follows the last tree.
+    assert applied.value == 4 * 3
+
+
 def test_tables_too_large_for_a_task_still_get_a_whole_forest(prepared, monkeypatch):
     monkeypatch.setattr(trees, "HELD_BYTES", 1000)
     fitted = prepared.fit("y", m.random_forest(7, 5)).pipeline.stages[-1]
