@@ -9,7 +9,8 @@ same product of the token-by-group matrices links all tokens of a group.
 
 Neither tokenizer joins bytes across a single space between two other
 characters, so texts are aligned in pieces cut there. Each task aligns a
-repeated piece once, and its memory doesn't grow with a text's length.
+repeated piece once, many new ones at a time, and its memory doesn't grow with
+a text's length.
 
 Two tokens that end at the same byte are suffixes of one another. So the
 number of different linked id pairs is at most the total length of both
@@ -20,8 +21,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -32,7 +35,9 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.writers import shared_root
 
-CACHED_PIECES = 150_000
+CACHED_PIECES = 200_000
+# Pieces that are encoded as one text.
+JOINED_PIECES = 1024
 BLOCK_BYTES = 1 << 18
 PRODUCT_ENTRIES = 1 << 20
 
@@ -73,8 +78,12 @@ class Csr:
             offsets = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
             columns = other.indices[np.repeat(other.starts[self.indices[entries]], taken) + offsets]
             width = int(columns.max(initial=0)) + 1
-            found, values = np.unique(np.repeat(owners[entries], taken) * width + columns, return_counts=True)
-            yield found // width, found % width, values
+            cells = np.repeat(owners[entries], taken) * width + columns
+            # Tokens lie in order, so there is mostly nothing to sort, which a stable sort makes use of.
+            cells.sort(kind="stable")
+            firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+            found = cells[firsts]
+            yield found // width, found % width, np.diff(firsts, append=len(cells))
             first = last
 
 
@@ -107,7 +116,16 @@ class TokenAligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(at) else piece.replace("▁", " ").encode() for at, piece in enumerate(pieces)]
         self.a_lengths, self.b_lengths = (np.array([len(token) for token in tokens]) for tokens in (self.a_bytes, self.b_bytes))
         self.cuts_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self.known: dict[str, tuple[int, int, int, bytes, str] | None] = {}
+        ids = [str(at).encode() for at in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.digits = np.array(ids).view(np.uint8).reshape(len(ids), -1)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known pieces. Each has a number, or -1 if a side's bytes differ from it."""
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        # Of each piece: tokens of A and of B, linked pairs, and where these begin among all pairs.
+        self.sizes, self.pairs = array("q"), array("q")
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of both sides for texts that start with a space (B adds it itself); None if a side's bytes differ from the text."""
@@ -119,56 +137,101 @@ class TokenAligner:
             found.append((np.array(a, np.int64), np.array(b, np.int64)) if same else None)
         return found
 
-    def align(self, texts: list[str]) -> None:
-        """Learn pieces: tokens of A and B, groups, linked id pairs and the groups as text; None if a side's bytes differ from the piece."""
-        kept, a_ids, b_ids = [], [], []
-        for text, encoded in zip(texts, self.encode(texts), strict=True):
-            if encoded is None:
-                self.known[text] = None
-                continue
-            kept.append(text)
-            a_ids.append(encoded[0])
-            b_ids.append(encoded[1])
-        if not kept:
-            return
-        a, b = np.concatenate(a_ids), np.concatenate(b_ids)
+    def encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, ...] | None:
+        """Ids of both sides for all pieces in a row, and where each piece ends among them; None if bytes differ or a token spans two pieces."""
+        encoded = self.encode(["".join(pieces)])[0]
+        if encoded is None:
+            return None
+        ends, cuts = np.cumsum([len(piece.encode()) for piece in pieces]), []
+        for ids, lengths in zip(encoded, (self.a_lengths, self.b_lengths), strict=True):
+            reached = np.cumsum(lengths[ids])
+            last = np.searchsorted(reached, ends)
+            if (reached[last] != ends).any():
+                return None
+            cuts.append(last + 1)
+        return *encoded, *cuts
+
+    def align(self, keys: list[str]) -> None:
+        """Learn the pieces that ``cut`` names so."""
+        joined, single = [], []
+        for key in keys:
+            text = key if key[0] == " " else f" {key}"
+            # These are cut from their neighbours in any text.
+            (joined if text[-1] != " " and not text[1].isspace() else single).append((key, text))
+        for low in range(0, len(joined), JOINED_PIECES):
+            names, texts = zip(*joined[low : low + JOINED_PIECES], strict=True)
+            encoded = self.encode_joined(texts)
+            if encoded:
+                self._learn(names, *encoded)
+            else:
+                single += joined[low : low + JOINED_PIECES]
+        for low in range(0, len(single), JOINED_PIECES):
+            names, texts = zip(*single[low : low + JOINED_PIECES], strict=True)
+            encoded = self.encode(texts)
+            self.known.update((name, -1) for name, ids in zip(names, encoded, strict=True) if ids is None)
+            kept = [(name, *ids) for name, ids in zip(names, encoded, strict=True) if ids is not None]
+            if kept:
+                names, a, b = zip(*kept, strict=True)
+                self._learn(names, np.concatenate(a), np.concatenate(b), np.cumsum([len(ids) for ids in a]), np.cumsum([len(ids) for ids in b]))
+
+    def _learn(self, names: tuple[str, ...], a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> None:
+        """Keep the linked id pairs and the groups, as text, of pieces whose tokens follow one another."""
         a_lengths, b_lengths = self.a_lengths[a], self.b_lengths[b]
         ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
         together = [(rows[last], columns[last]) for rows, columns, _ in overlap_links(a_lengths, b_lengths) for last in [ends[0][rows] == ends[1][columns]]]
         rows, columns = map(np.concatenate, zip(*together, strict=True))
-        pairs = a[rows] * len(self.b_bytes) + b[columns]
         # Pieces end where tokens of both sides end, so groups and links stay within a piece.
-        a_ends, b_ends = np.cumsum([len(ids) for ids in a_ids]), np.cumsum([len(ids) for ids in b_ids])
         link_ends = np.searchsorted(rows, a_ends)
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        low, a_low, b_low = 0, 0, 0
-        for text, a_end, b_end, high in zip(kept, a_ends.tolist(), b_ends.tolist(), link_ends.tolist(), strict=True):
-            groups, a_from, b_from = [], a_low, b_low
-            for a_to, b_to in zip(rows[low:high].tolist(), columns[low:high].tolist(), strict=True):
-                groups.append(f"{','.join(a_text[a_from : a_to + 1])}|{','.join(b_text[b_from : b_to + 1])}")
-                a_from, b_from = a_to + 1, b_to + 1
-            self.known[text] = (a_end - a_low, b_end - b_low, len(groups), pairs[low:high].tobytes(), ";".join(groups))
-            low, a_low, b_low = high, a_end, b_end
-
-    def pieces(self, text: str) -> list[str]:
-        """``text`` with a space before it, cut before single spaces."""
+        links = np.diff(link_ends, prepend=0)
+        sizes = np.stack((np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0), links, len(self.pairs) + link_ends - links), axis=1)
+        # A group's tokens of A stand before its tokens of B; each id is followed by a sign.
+        a_at = np.arange(len(a)) + np.repeat(np.concatenate(([0], columns[:-1] + 1)), np.diff(rows, prepend=-1))
+        b_at = np.arange(len(b)) + np.repeat(rows + 1, np.diff(columns, prepend=-1))
+        shown = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), np.uint8)
+        shown[a_at, :-1], shown[b_at, :-1], shown[:, -1] = self.digits[a], self.digits[b], ord(",")
+        shown[a_at[rows], -1], shown[b_at[columns], -1] = ord("|"), ord(";")
+        used = shown > 0
+        text = shown[used].tobytes().decode()
+        text_ends = np.cumsum(used.sum(axis=1))[a_ends + b_ends - 1].tolist()
+        self.known.update(zip(names, range(len(self.groups), len(self.groups) + len(names)), strict=True))
+        self.groups += [text[low : high - 1] for low, high in zip([0, *text_ends], text_ends, strict=False)]
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+        self.pairs.frombytes((a[rows] * len(self.b_bytes) + b[columns]).tobytes())
+
+    def cut(self, texts: list[str | None]) -> list[list[str]]:
+        """Each text, with a space before it, cut before single spaces.
+
+        Pieces are named without their first space, but with it in texts that
+        also hold other white space next to a space.
+        """
         if not self.cuts_at_spaces:
-            return [f" {text}"]
-        return [f" {piece}" for piece in _CUT.split(text)]
-
-    def align_texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, bytes, str]]:
-        """For each text: tokens of A and B, groups, linked id pairs, groups as text."""
-        cut = [self.pieces(text) if text else [] for text in texts]
+            return [[f" {text}"] if text else [] for text in texts]
+        cut = [text.split(" ") if text else [] for text in texts]
+        uncut = {piece for piece in set().union(*cut) - self.known.keys() if not piece or piece[0].isspace()}
+        if not uncut:
+            return cut
+        return [pieces if uncut.isdisjoint(pieces) else [f" {piece}" for piece in _CUT.split(text)] for text, pieces in zip(texts, cut, strict=True)]
+
+    def align_texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """For each text: tokens of A and of B, and linked pairs, which are as many as groups; the id pairs of all texts; each text's groups as text."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        self.align(list({piece for pieces in cut for piece in pieces} - self.known.keys()))
-        for pieces in cut:
-            found = [self.known[piece] for piece in pieces]
-            if not found or None in found:
-                yield 0, 0, 0, b"", ""
-                continue
-            a, b, groups, pairs, shown = zip(*found, strict=True)
-            yield sum(a), sum(b), sum(groups), b"".join(pairs), ";".join(shown)
+            self.forget()
+        cut = self.cut(texts)
+        self.align(list(set().union(*cut) - self.known.keys()))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64)
+        owners = np.repeat(np.arange(len(cut)), [len(pieces) for pieces in cut])
+        differs = np.zeros(len(cut), bool)
+        differs[owners[numbers < 0]] = True
+        kept = ~differs[owners]
+        numbers, owners = numbers[kept], owners[kept]
+        ends = np.searchsorted(owners, np.arange(len(cut) + 1))
+        sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 4)[numbers]
+        sums = np.concatenate((np.zeros((1, 3), np.int64), np.cumsum(sizes[:, :3], axis=0)))
+        links, first = sizes[:, 2], sizes[:, 3]
+        at = np.arange(sums[-1, 2]) + np.repeat(first - sums[:-1, 2], links)
+        groups = list(map(self.groups.__getitem__, numbers.tolist()))
+        shown = [";".join(groups[low:high]) for low, high in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        return *np.diff(sums[ends], axis=0).T, np.frombuffer(self.pairs, np.int64)[at], shown
 
 
 def bounded_blocks(sizes: list[int]) -> Iterator[tuple[int, int]]:
@@ -215,11 +278,10 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
         for batch in batches:
             ids, texts = batch.column("id"), batch.column("text")
             for low, high in bounded_blocks(pc.binary_length(texts).fill_null(0).to_pylist()):
-                a, b, groups, pairs, shown = zip(*aligner.align_texts(texts.slice(low, high - low).to_pylist()), strict=True)
-                ends = np.cumsum([0, *(len(found) // 8 for found in pairs)])
-                links = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(pairs), np.int64)))
+                a, b, groups, pairs, shown = aligner.align_texts(texts.slice(low, high - low).to_pylist())
+                links = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(groups))), pa.int32()), pa.array(pairs))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(low, high - low), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.int64()), links.cast(pa.list_(pa.int64())), pa.array(shown, pa.string())],
+                    [ids.slice(low, high - low), *map(pa.array, (a, b, groups)), links, pa.array(shown, pa.string())],
                     names=[id_col, "n_a", "n_b", "n_groups", "links", "groups"],
                 )
 

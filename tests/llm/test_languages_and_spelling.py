@@ -168,6 +168,20 @@ def test_alignment_equals_whole_encodings(spark):
     assert tok.token_links(rows, *vocabularies(), kind="group").where("doc_id = 0").count() == sum(len(re.split(",", a)) * len(re.split(",", b)) for a, b in (group.split("|") for group in expected[0][2].split(";")))
 
 
+@needs_tokenizers
+def test_new_words_are_encoded_together(monkeypatch):
+    aligner, encoded = tok.TokenAligner(*vocabularies()), []
+    whole = aligner.encode
+    monkeypatch.setattr(aligner, "encode", lambda texts: encoded.extend(texts) or whole(texts))
+    text = " ".join(f"w{at}" for at in range(3000))
+    a, b, groups, pairs, _ = aligner.align_texts([text, text])
+    assert a[0] == a[1] > 3000 and b[0] == b[1] > 3000 and groups.sum() == len(pairs)
+    assert len(encoded) == 3
+    # B reads the mark in the word as a space, so its bytes differ: only texts with this word have no tokens.
+    a, *_, shown = aligner.align_texts(["new under▁score words", "new words"])
+    assert a.tolist() == [0, 2] and shown[0] == ""
+
+
 @needs_tokenizers
 def test_empty_table_has_no_alignment(spark):
     aligned = tok.align_tokens(docs_of(spark, [(1, "a", "en")]).limit(0), *vocabularies())
