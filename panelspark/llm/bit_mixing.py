@@ -32,6 +32,8 @@ GATES = (len(CONFIDENCE) + 1) ** 2
 # Characters for which weights are fitted together, and the steps that this takes.
 STRETCH = 1 << 15
 NEWTON_STEPS = 2
+# Slots whose predictors are worked out together.
+BUILT_SLOTS = 1 << 12
 
 # Bytes with a class of their own, besides the letters a-z.
 OWN_CLASS = b" \n.,|#*%$&!-@:\xc3"
@@ -167,8 +169,11 @@ class MixingModel:
     weights: np.ndarray
 
     @staticmethod
-    def build(counts: np.ndarray, raw_counts: np.ndarray) -> MixingModel:
-        """From counts by context, slot and class (one table after another), and counts of raw bytes."""
+    def build(counts: np.ndarray, raw_counts: np.ndarray, in_place: bool = False) -> MixingModel:
+        """From counts by context, slot and class (one table after another), and counts of raw bytes.
+
+        With ``in_place`` the predictors overwrite the counts, which must be float32.
+        """
         tables = context_tables(counts)
         depth, nodes, turns = code_tree(tables[0].sum(axis=0, dtype=np.float64))
         below = np.zeros((2, CLASSES, CLASSES), np.float32)
@@ -177,11 +182,16 @@ class MixingModel:
             below[turns[leaf, path], leaf, nodes[leaf, path]] = 1
         logits, known = [], []
         for table in tables:
-            no, yes = (table.astype(np.float32, copy=False) @ side for side in below)
-            total = (no + yes).sum(axis=0) + 1e-3
-            usual = (yes.sum(axis=0) + 5e-4) / total
-            logits.append(np.log((yes + 0.5 * usual + 0.02) / (no + 0.5 * (1 - usual) + 0.02)).astype(np.float32).ravel())
             known.append(np.searchsorted(CONFIDENCE, table.sum(axis=1)).astype(np.int8))
+            no, yes = (table.sum(axis=0, dtype=np.float64) @ side for side in below)
+            usual = ((yes + 5e-4) / (no + yes + 1e-3)).astype(np.float32)
+            logit = table if in_place else np.empty(table.shape, np.float32)
+            # A few slots at a time, as whole tables of every step would take several times the model's memory.
+            for low in range(0, len(table), BUILT_SLOTS):
+                part = slice(low, low + BUILT_SLOTS)
+                no, yes = (table[part].astype(np.float32, copy=False) @ side for side in below)
+                logit[part] = np.log((yes + 0.5 * usual + 0.02) / (no + 0.5 * (1 - usual) + 0.02))
+            logits.append(logit.ravel())
         class_total = np.bincount(CLASS_OF, raw_counts[:256] + 0.01, CLASSES)
         within = np.log2((raw_counts[:256] + 0.01) / class_total[CLASS_OF])
         weights = np.full((GATES, len(tables)), 0.4, np.float32)

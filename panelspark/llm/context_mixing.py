@@ -47,8 +47,8 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(counts, np.uint32 if len(counts) == 4 * SEGMENT else np.int64).astype(np.int64)
 
 
-def _count_characters(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Classes by context and slot (one table after another), and raw bytes, over all texts."""
+def _count_characters(texts: DataFrame, counts: np.ndarray) -> None:
+    """Add to ``counts`` the classes by context and slot (one table after another), and then the raw bytes, of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, raw = np.zeros(TABLE_ENDS[-1], np.int64), np.zeros(SEGMENT, np.int64)
@@ -77,11 +77,8 @@ def _count_characters(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     # Sorted, so that a task holds the sum of one segment at a time.
     salted = texts.select("text").mapInArrow(count, schema).repartition("segment", "salt").sortWithinPartitions("segment", "salt").mapInArrow(add, schema)
     summed = salted.withColumn("salt", F.lit(0).cast("long")).repartition("segment").sortWithinPartitions("segment").mapInArrow(add, schema)
-    size = TABLE_ENDS[-1]
-    out = np.zeros(size + SEGMENT, np.float32)
     for row in summed.toLocalIterator():
-        out[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] = _unpacked(row.counts)
-    return out[:size], out[size : size + 256]
+        counts[row.segment * SEGMENT : (row.segment + 1) * SEGMENT] += _unpacked(row.counts)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -128,12 +125,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     context = docs.sparkSession.sparkContext
     # Tasks send whole tables, so the few texts of fold 1 are counted by fewer tasks.
     last = rows.where("fold = 1")
-    counts, raw = _count_characters(rows.where("fold > 1"))
-    weights = _fit_weights(last, MixingModel.build(counts, raw))
-    for total, more in zip((counts, raw), _count_characters(last.coalesce(max(context.defaultParallelism, last.rdd.getNumPartitions() // folds))), strict=True):
-        total += more
-    model = context.broadcast(replace(MixingModel.build(counts, raw), weights=weights))
-    del counts, total, more
+    counts = np.zeros(TABLE_ENDS[-1] + SEGMENT, np.float32)
+    tables, raw = np.split(counts, TABLE_ENDS[-1:])
+    _count_characters(rows.where("fold > 1"), counts)
+    weights = _fit_weights(last, MixingModel.build(tables, raw))
+    _count_characters(last.coalesce(max(context.defaultParallelism, last.rdd.getNumPartitions() // folds)), counts)
+    model = context.broadcast(replace(MixingModel.build(tables, raw, in_place=True), weights=weights))
+    del counts, tables, raw
     words = checkpointed(_count_words(rows.where("fold > 0")))
     spread = sorted((row.n, row["count"]) for row in words.groupBy("n").count().collect())
     train_tokens, distinct = sum(n * times for n, times in spread), sum(times for _, times in spread)

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from zlib import crc32
@@ -245,6 +246,21 @@ def test_mixer_weights_suit_all_unseen_texts():
     assert all(fitted.read(one).sum() < model.read(one).sum() for one in unseen)
 
 
+def test_building_a_model_takes_little_more_memory_than_it_holds():
+    counts = np.random.default_rng(1).poisson(0.5, TABLE_ENDS[-1]).astype(np.float32)
+    tracemalloc.start()
+    try:
+        model = MixingModel.build(counts, np.ones(256))
+        assert tracemalloc.get_traced_memory()[1] < 1.2 * counts.nbytes
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        last = MixingModel.build(counts, np.ones(256), in_place=True)
+        assert tracemalloc.get_traced_memory()[1] < held + 0.2 * counts.nbytes
+    finally:
+        tracemalloc.stop()
+    assert all(map(np.array_equal, model.logits, last.logits)) and all(map(np.array_equal, model.known, last.known))
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(at, at + 1) for at in range(10, 60)]
     star = [(100, at) for at in range(101, 140)]
