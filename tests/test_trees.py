@@ -90,3 +90,11 @@ def test_features_with_few_values_are_cut_between_all_of_them(spark):
     few, many = trees.find_cuts(rows, 32)
     assert few.tolist() == [0.5, 1.5]
     assert len(many) == 31 and np.ptp(np.diff(many)) <= 1
+
+
+@pytest.mark.parametrize(("rows", "depth", "bins"), [(0, 3, 32), (40, 0, 32), (20_000, 9, 256)])
+def test_rows_reach_the_leaves_they_were_grown_into(rows, depth, bins):
+    draw = np.random.default_rng(3)
+    codes = draw.integers(0, bins, (4, rows)).astype(np.uint8)
+    tree, leaf = trees.grow(codes, codes[0] + draw.normal(size=rows), None, depth, 1, bins, 1000)
+    assert np.array_equal(tree.leaves(codes), leaf) and (not rows or tree.left[0] > 0 or not depth)
